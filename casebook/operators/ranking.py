@@ -26,7 +26,7 @@ def rows_at_extreme(df: DataFrame, value: str, by: Sequence[str] = (),
         return df.filter(F.col(value) == best)
     best = df.groupBy(*by).agg(agg.alias("__best"))
     keyed = best.withColumnRenamed("__best", value)
-    return df.join(keyed, [*by, value], "left_semi")
+    return df.join(keyed, [*by, value], "left_semi").select(*df.columns)
 
 
 def rank_within(df: DataFrame, order: Sequence[Column], k: int,
