@@ -83,14 +83,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a directory on its (Hadoop-compatible) filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Open one raw table as an append-only file stream with its declared schema.
 
-    The stream reads the files under ``<root>/<name>.parquet`` (a file or a
-    folder of files); new files dropped there are picked up by later triggers.
+    A table stored as a folder of files is streamed as that folder, so files
+    added later are picked up by later triggers; a table stored as a single
+    file is streamed from its folder with a file-name filter.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
