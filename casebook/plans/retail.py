@@ -335,3 +335,35 @@ def retail_monthly_report(spark: SparkSession, root: str,
     written = spark.read.parquet(path)
     return (written.filter(F.col("report_month") == F.lit(first.isoformat()))
             .select("report", "key", "metric", "value"))
+
+
+# ---------------------------------------------------------------- product hierarchy
+
+def flatten_hierarchy(hierarchy: DataFrame, prices: DataFrame) -> DataFrame:
+    """Product-details rows from a category > segment > style tree and a price list.
+
+    ``hierarchy`` is an adjacency list (id, parent_id, level_text, level_name)
+    with level_name 'Category', 'Segment' or 'Style'; ids are unique within a
+    level. ``prices`` maps style node ids to (product_id, price). The product
+    name is '<style> <segment> - <category>'. Two equi-joins up the tree; every
+    level is as large as the catalogue, never the sales.
+    """
+    def level(name: str, prefix: str) -> DataFrame:
+        return hierarchy.filter(F.col("level_name") == name).select(
+            F.col("id").alias(f"{prefix}_id"), F.col("parent_id").alias(f"{prefix}_parent"),
+            F.col("level_text").alias(f"{prefix}_name"))
+
+    styles, segments, cats = level("Style", "style"), level("Segment", "segment"), level("Category", "category")
+    tree = (styles.join(segments, styles.style_parent == segments.segment_id)
+            .join(cats, segments.segment_parent == cats.category_id))
+    priced_tree = tree.join(prices.select(F.col("id").alias("style_id"), "product_id", "price"),
+                            "style_id")
+    return priced_tree.select(
+        "product_id",
+        F.concat_ws(" ", "style_name", "segment_name").alias("__n"),
+        "category_id", "segment_id", "style_id", "category_name", "segment_name", "style_name",
+        "price",
+    ).select(
+        "product_id", F.concat("__n", F.lit(" - "), "category_name").alias("product_name"),
+        "category_id", "segment_id", "style_id", "category_name", "segment_name", "style_name",
+        "price")
