@@ -273,9 +273,9 @@ def _ratings(runs: DataFrame) -> DataFrame:
     hours_c = F.floor((F.col("duration_min").cast("long") * 200 + 60) / 120)
     dist_c = (F.col("distance_km") * 100).cast("long")
     speed = ratio_half_up(dist_c, hours_c, 2)
-    band = (F.when(hours_c == 0, F.lit(None))
-            .when(dist_c < hours_c * 15, 1).when(dist_c < hours_c * 22, 2)
-            .when(dist_c < hours_c * 29, 3).when(dist_c < hours_c * 42, 4).otherwise(5))
+    defined = dist_c.isNotNull() & hours_c.isNotNull() & (hours_c != 0)
+    band = F.when(defined, F.when(dist_c < hours_c * 15, 1).when(dist_c < hours_c * 22, 2)
+                  .when(dist_c < hours_c * 29, 3).when(dist_c < hours_c * 42, 4).otherwise(5))
     return runs.withColumns({"speed_kmh": speed, "rating": band.cast("int")})
 
 
