@@ -37,8 +37,9 @@ class IncrementalJob:
     """Configuration of one incrementally maintained table.
 
     ``split(batch)`` returns (usable rows with an integer ``route`` column that
-    is a function of the key, rejected rows or None); ``recompute(landed)`` builds result rows for the keys present in
-    ``landed`` (all landed rows of those keys); ``keys`` name the result key.
+    is a function of the key, rejected rows or None); ``recompute(landed)``
+    builds result rows for the keys present in ``landed`` (all landed rows of
+    those keys); ``keys`` name the result key.
     """
 
     name: str
@@ -87,7 +88,8 @@ def process_batch(spark: SparkSession, job: IncrementalJob, base: str,
         if rejected is not None:
             rejected.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
         landed_path = f"{base}/landing"
-        (usable.withColumn("batch_id", F.lit(batch_id))
+        # one file per routing partition and batch
+        (usable.withColumn("batch_id", F.lit(batch_id)).repartition("route")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("route", "batch_id").parquet(landed_path))
         touched = usable.select(F.col("route").cast("long").alias("route"), *job.keys).distinct()
