@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.rounding import pct_half_up, ratio_half_up
 from casebook.operators.ledger import daily_flows, entity_calendar, monthly_closing, running_balance
+from casebook.operators.sequential import scan_groups
 from casebook.sources.storage import output_path, write_and_read
 from casebook.sources.tables import read_table
 
@@ -191,45 +192,37 @@ def bank_allocation_options(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("realtime_option", F.lit(0)).cast("long").alias("realtime_option")))
 
 
-def compound_accruals(pdf, rate_per_day: float):
-    """Daily compounded interest for one customer's days (sorted by day).
+def compound_accruals(rows: list[tuple], rate_per_day: float) -> list[tuple]:
+    """Daily compounded interest over one customer's days, in date order.
 
-    Balance carries interest: c(d) = c(d-1) + flow(d) + max(0, c(d-1) + flow(d)) * r.
-    Used by :func:`bank_daily_interest` through ``applyInPandas`` because the
-    recurrence is not a linear scan Spark windows can express.
+    ``rows`` are (customer_id, day, flow, simple); the balance carries its
+    interest: c(d) = c(d-1) + flow(d) + max(0, c(d-1) + flow(d)) * r.
     """
-    import numpy as np
-
-    flows = pdf["flow"].to_numpy(dtype="float64")
-    out = np.empty_like(flows)
+    out = []
     c = 0.0
-    for i, f in enumerate(flows):
-        base = c + f
+    for cust, day, flow, simple in rows:
+        base = c + flow
         interest = base * rate_per_day if base > 0 else 0.0
-        out[i] = interest
         c = base + interest
+        out.append((cust, day, simple, interest))
     return out
 
 
 def bank_daily_interest(spark: SparkSession, root: str, rate: float = 0.06) -> DataFrame:
     """Monthly simple and daily-compounded interest on positive balances.
 
-    Simple interest is a pure window job. Compounding is a per-customer
-    recurrence, run with ``applyInPandas`` over each customer's days; the
-    calendar is already partitioned by customer, so this adds no shuffle.
+    Simple interest is a window job. Compounding is a recurrence floored at
+    zero, so each customer's days are scanned in order once
+    (:func:`casebook.operators.sequential.scan_groups`).
     """
     r = rate / 365.0
     daily = _daily_closing(spark, root)
-    simple = daily.withColumn(
-        "simple", F.greatest(F.col("closing"), F.lit(0)).cast("double") * F.lit(r))
-
-    def accrue(pdf):
-        pdf = pdf.sort_values("day")
-        pdf["compound"] = compound_accruals(pdf, r)
-        return pdf[["customer_id", "day", "simple", "compound"]]
-
-    both = simple.select("customer_id", "day", "flow", "simple").groupBy("customer_id").applyInPandas(
-        accrue, "customer_id long, day date, simple double, compound double")
+    simple = daily.select(
+        "customer_id", "day", F.col("flow").cast("double").alias("flow"),
+        (F.greatest(F.col("closing"), F.lit(0)).cast("double") * F.lit(r)).alias("simple"))
+    both = scan_groups(simple, "customer_id", ["day"],
+                       lambda _, rows: compound_accruals(rows, r),
+                       "customer_id long, day date, simple double, compound double")
     per_month = (both.withColumn("month_start", F.trunc("day", "month"))
                  .groupBy("month_start")
                  .agg(F.sum("simple").alias("simple_interest"),

@@ -9,11 +9,13 @@ plan id.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.rounding import pct_half_up, ratio_half_up
+from casebook.operators.sequential import scan_groups
 from casebook.sources.storage import output_path, write_and_read
 from casebook.sources.tables import read_table
 
@@ -235,8 +237,11 @@ def _add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(y, m, min(d.day, last))
 
 
-def billing_schedule(pdf, cutoff: dt.date):
-    """Payments of one customer under the full billing rules (pandas in, pandas out).
+def billing_schedule(changes: list[tuple], cutoff: dt.date) -> list[tuple]:
+    """Payments of one customer under the full billing rules.
+
+    ``changes`` are (customer_id, plan_id, start_date) in (start_date, plan_id)
+    order; returns (customer_id, plan_id, payment_date, amount) tuples.
 
     * Monthly plans bill on each monthly anniversary of their effective start,
       the annual plan on each yearly one, strictly before the next plan takes
@@ -247,30 +252,26 @@ def billing_schedule(pdf, cutoff: dt.date):
       churn) takes effect on the current plan's first anniversary on or after
       the change day, so a paid period always runs out; churn then stops billing.
     """
-    import pandas as pd
-
-    prices = {pid: (None if p is None else float(p)) for pid, _, p in PLANS}
-    rows = pdf.sort_values(["start_date", "plan_id"])
-    cust = int(rows["customer_id"].iloc[0])
-    segments: list[list] = []  # [plan, effective start, basic-upgrade credit]
-    for plan, day in zip(rows["plan_id"].tolist(), rows["start_date"].tolist()):
+    prices = {pid: (None if p is None else Decimal(p)) for pid, _, p in PLANS}
+    segments: list[list] = []  # [customer, plan, effective start, basic-upgrade credit]
+    for cust, plan, day in changes:
         prev = segments[-1] if segments else None
-        if prev is None or prev[0] not in PAID_PLANS:
-            segments.append([plan, day, False])
+        if prev is None or prev[1] not in PAID_PLANS:
+            segments.append([cust, plan, day, False])
             continue
-        if prev[0] == 1 and plan in (2, 3):
-            segments.append([plan, day, True])
+        if prev[1] == 1 and plan in (2, 3):
+            segments.append([cust, plan, day, True])
             continue
-        step = 12 if prev[0] == 3 else 1
+        step = 12 if prev[1] == 3 else 1
         k = 0
-        while _add_months(prev[1], k * step) < day:
+        while _add_months(prev[2], k * step) < day:
             k += 1
-        segments.append([plan, max(_add_months(prev[1], k * step), prev[1]), False])
+        segments.append([cust, plan, _add_months(prev[2], k * step), False])
 
     out: list[tuple] = []
     last_basic = None
-    for i, (plan, start, credit) in enumerate(segments):
-        end = segments[i + 1][1] if i + 1 < len(segments) else None
+    for i, (cust, plan, start, credit) in enumerate(segments):
+        end = segments[i + 1][2] if i + 1 < len(segments) else None
         if plan not in PAID_PLANS:
             continue
         step = 12 if plan == 3 else 1
@@ -282,27 +283,25 @@ def billing_schedule(pdf, cutoff: dt.date):
             amount = prices[plan]
             if k == 0 and credit and last_basic is not None and day < _add_months(last_basic, 1):
                 amount -= prices[1]
-            out.append((cust, plan, day, round(amount, 2)))
+            out.append((cust, plan, day, amount))
             if plan == 1:
                 last_basic = day
             k += 1
-    return pd.DataFrame(out, columns=["customer_id", "plan_id", "payment_date", "amount"])
+    return out
 
 
 def subs_payments_asked(spark: SparkSession, root: str,
                         cutoff: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
     """Every payment under the full billing rules up to ``cutoff``, with its order.
 
-    Each customer's few changes are replayed by :func:`billing_schedule` in
-    ``applyInPandas``; groups are bounded by one customer's change count.
+    Each customer's few changes are replayed in order by
+    :func:`billing_schedule` in one sequential scan per partition.
     """
-    changes = _changes(spark, root).filter(F.col("plan_id").isin(*[p[0] for p in PLANS]))
-
-    def run(pdf):
-        return billing_schedule(pdf, cutoff)
-
-    pays = changes.groupBy("customer_id").applyInPandas(
-        run, "customer_id long, plan_id int, payment_date date, amount double")
+    changes = (_changes(spark, root).filter(F.col("plan_id").isin(*[p[0] for p in PLANS]))
+               .select("customer_id", "plan_id", "start_date"))
+    pays = scan_groups(changes, "customer_id", ["start_date", "plan_id"],
+                       lambda _, rows: billing_schedule(rows, cutoff),
+                       "customer_id long, plan_id int, payment_date date, amount decimal(5,2)")
     order = Window.partitionBy("customer_id").orderBy("payment_date")
     return pays.select(
         "customer_id", "plan_id", plan_name(F.col("plan_id")).alias("plan_name"),

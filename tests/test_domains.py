@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pandas as pd
-
 from casebook.plans import banking, delivery, subscriptions, weekly
 from casebook.plans.subscriptions import billing_schedule
 from tests.tables import write_tables
@@ -31,23 +29,20 @@ def test_simple_payments_anchor_on_start_day(spark, tmp_path):
 
 
 def test_full_billing_rules():
-    rows = pd.DataFrame({
-        "customer_id": [1] * 4,
-        "plan_id": [0, 1, 2, 3],
-        "start_date": [d(2020, 1, 1), d(2020, 1, 8), d(2020, 3, 20), d(2020, 6, 1)],
-    })
-    got = [tuple(r) for r in billing_schedule(rows, d(2020, 12, 31)).itertuples(index=False)]
+    changes = [(1, 0, d(2020, 1, 1)), (1, 1, d(2020, 1, 8)), (1, 2, d(2020, 3, 20)), (1, 3, d(2020, 6, 1))]
+    got = billing_schedule(changes, d(2020, 12, 31))
     assert got == [
-        (1, 1, d(2020, 1, 8), 9.9), (1, 1, d(2020, 2, 8), 9.9), (1, 1, d(2020, 3, 8), 9.9),
+        (1, 1, d(2020, 1, 8), Decimal("9.90")), (1, 1, d(2020, 2, 8), Decimal("9.90")),
+        (1, 1, d(2020, 3, 8), Decimal("9.90")),
         # upgrade at once, reduced by the basic payment covering 20 March
-        (1, 2, d(2020, 3, 20), 10.0), (1, 2, d(2020, 4, 20), 19.9), (1, 2, d(2020, 5, 20), 19.9),
+        (1, 2, d(2020, 3, 20), Decimal("10.00")), (1, 2, d(2020, 4, 20), Decimal("19.90")),
+        (1, 2, d(2020, 5, 20), Decimal("19.90")),
         # annual starts at the first monthly anniversary on or after 1 June
-        (1, 3, d(2020, 6, 20), 199.0),
+        (1, 3, d(2020, 6, 20), Decimal("199.00")),
     ]
-    churned = pd.DataFrame({"customer_id": [2] * 3, "plan_id": [0, 2, 4],
-                            "start_date": [d(2020, 1, 1), d(2020, 1, 8), d(2020, 3, 1)]})
-    got = [tuple(r) for r in billing_schedule(churned, d(2020, 12, 31)).itertuples(index=False)]
-    assert got == [(2, 2, d(2020, 1, 8), 19.9), (2, 2, d(2020, 2, 8), 19.9)]
+    churned = [(2, 0, d(2020, 1, 1)), (2, 2, d(2020, 1, 8)), (2, 4, d(2020, 3, 1))]
+    got = billing_schedule(churned, d(2020, 12, 31))
+    assert got == [(2, 2, d(2020, 1, 8), Decimal("19.90")), (2, 2, d(2020, 2, 8), Decimal("19.90"))]
 
 
 def test_runs_cleaning_and_conflicts(spark, tmp_path):
