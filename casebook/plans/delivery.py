@@ -68,6 +68,12 @@ def _parsed_lines(spark: SparkSession, root: str) -> DataFrame:
     return parse_lines(read_table(spark, root, "pizza_orders"))
 
 
+def valid_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid order lines of ``root`` without line numbers (no sort needed)."""
+    return _parsed_lines(spark, root).filter(F.col("reject_reason").isNull()).select(
+        "order_id", "customer_id", "pizza_id", "exclusion_ids", "extra_ids", "order_time")
+
+
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:
     """Clean, numbered order lines of ``root`` (lazy)."""
     return number_lines(_parsed_lines(spark, root).filter(F.col("reject_reason").isNull()))
@@ -93,15 +99,19 @@ def parse_runs(raw: DataFrame) -> DataFrame:
     pickup = F.try_to_timestamp(pickup_txt, F.lit(PICKUP_FORMAT)).cast("timestamp_ntz")
     dist_ok = dist_txt.isNull() | dist_txt.rlike(DISTANCE_RE)
     dur_ok = dur_txt.isNull() | dur_txt.rlike(DURATION_RE)
-    distinct = raw.distinct()
-    copies = Window.partitionBy("order_id")
+    # one shuffle by order: its distinct versions (exact repeats collapse)
+    others = [c for c in raw.columns if c != "order_id"]
+    versions = raw.groupBy("order_id").agg(F.collect_set(F.struct(*others)).alias("__v"))
+    distinct = versions.select(
+        "order_id", F.size("__v").alias("__versions"), F.explode("__v").alias("__r")
+    ).select("order_id", "__versions", *[F.col(f"__r.{c}").alias(c) for c in others])
     typed = distinct.select(
         "order_id", "runner_id",
         pickup.alias("pickup_time"),
         F.regexp_extract(dist_txt, DISTANCE_RE, 1).try_cast(MONEY).alias("distance_km"),
         F.regexp_extract(dur_txt, DURATION_RE, 1).try_cast("int").alias("duration_min"),
         blank_to_null("cancellation").alias("cancellation"),
-        F.count("*").over(copies).alias("__versions"),
+        "__versions",
         F.when(pickup_txt.isNotNull() & pickup.isNull(), F.lit("unparsable pickup_time"))
         .when(~dist_ok, F.lit("unparsable distance"))
         .when(~dur_ok, F.lit("unparsable duration")).alias("__bad"),
@@ -142,12 +152,12 @@ def _delivered_runs(spark: SparkSession, root: str) -> DataFrame:
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
     """Clean lines of orders whose clean run is delivered."""
     runs = _delivered_runs(spark, root).select("order_id", "runner_id")
-    return clean_lines(spark, root).join(runs, "order_id", "inner")
+    return valid_lines(spark, root).join(runs, "order_id", "inner")
 
 
 def _order_facts(spark: SparkSession, root: str) -> DataFrame:
     """Per order with clean lines: pizzas, smallest customer, earliest order time."""
-    return clean_lines(spark, root).groupBy("order_id").agg(
+    return valid_lines(spark, root).groupBy("order_id").agg(
         F.count("*").alias("pizzas"), F.min("customer_id").alias("customer_id"),
         F.min("order_time").alias("order_time"))
 
@@ -319,7 +329,7 @@ def delivery_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_net_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per runner net of a per-kilometre runner cost, charged once per order."""
-    lines = clean_lines(spark, root).groupBy("order_id").agg(F.sum(_price()).alias("rev"))
+    lines = valid_lines(spark, root).groupBy("order_id").agg(F.sum(_price()).alias("rev"))
     orders = _delivered_runs(spark, root).join(lines, "order_id")
     cost = F.coalesce(F.col("distance_km"), F.lit(0)) * F.lit(RUNNER_RATE_PER_KM).cast("decimal(4,2)")
     per = orders.groupBy("runner_id").agg(
@@ -360,7 +370,7 @@ def recipe_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recipe_modifier_counts(spark: SparkSession, root: str) -> DataFrame:
-    lines = clean_lines(spark, root)
+    lines = valid_lines(spark, root)
     tagged = lines.select(F.explode(F.concat(
         F.transform("exclusion_ids", lambda t: F.struct(t.alias("t"), F.lit(1).alias("e"))),
         F.transform("extra_ids", lambda t: F.struct(t.alias("t"), F.lit(0).alias("e"))),
@@ -403,7 +413,7 @@ def recipe_item_ingredients(spark: SparkSession, root: str) -> DataFrame:
 def recipe_ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per topping: quantity used on delivered lines, and lines containing it (all lines)."""
     runs = clean_runs(spark, root).select("order_id", "delivered")
-    lines = clean_lines(spark, root).join(runs, "order_id", "left")
+    lines = valid_lines(spark, root).join(runs, "order_id", "left")
     rows = lines.select(F.coalesce("delivered", F.lit(False)).alias("delivered"),
                         F.explode(_bag_counts()).alias("b"))
     return rows.groupBy(F.col("b.topping_id").alias("topping_id")).agg(
