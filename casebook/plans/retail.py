@@ -201,6 +201,14 @@ def retail_top_products(spark: SparkSession, root: str, n: int = 3) -> DataFrame
             .limit(n).select("product_id", "product_name", "revenue"))
 
 
+def retail_product_avg_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Mean quantity per line of each known product, half up to 2 places."""
+    per = known_lines(_lines(spark, root), _products(spark, root)).groupBy(
+        "product_id", "product_name").agg(F.sum("qty").alias("__q"), F.count("*").alias("lines"))
+    return per.select("product_id", "product_name", "lines",
+                      ratio_half_up(F.col("__q"), F.col("lines")).alias("avg_quantity"))
+
+
 def _level_totals(totals: DataFrame, id_col: str, name_col: str) -> DataFrame:
     return totals.groupBy(id_col, name_col).agg(
         F.sum("total_qty").cast("long").alias("total_qty"),

@@ -156,6 +156,12 @@ def weekly_impact_by_dimension(spark: SparkSession, root: str, event: dt.date =
     return before_after(flat, "week_date", "sales", event, n_weeks, by=["dimension", "value"])
 
 
+def weekly_impact_4w_by_dimension(spark: SparkSession, root: str,
+                                  event: dt.date = EVENT_DATE) -> DataFrame:
+    """The four-week before/after comparison for every value of each business dimension."""
+    return weekly_impact_by_dimension(spark, root, event, n_weeks=4)
+
+
 def weekly_year_over_year(spark: SparkSession, root: str, event: dt.date = EVENT_DATE,
                           n_weeks: int = 12) -> DataFrame:
     """Sales of the event window's week numbers in 2018, 2019 and 2020, with growth."""
