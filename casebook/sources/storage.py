@@ -23,8 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (session conf, then the context's
     checkpoint dir). A local-mode session without one gets a fresh private
-    folder, since there the local disk is the whole cluster; any other master
-    must name the folder.
+    folder as its checkpoint dir, since there the local disk is the whole
+    cluster; any other master must name the folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
@@ -35,10 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    configured = tempfile.mkdtemp(prefix="casebook-")
-    spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casebook-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def dataset_tag(source_root: str) -> str:

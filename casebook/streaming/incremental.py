@@ -36,6 +36,8 @@ SNAPSHOT_PREFIX = "version="
 class IncrementalJob:
     """Configuration of one incrementally maintained table.
 
+    ``version`` numbers the job's logic: a new version starts fresh state, so
+    a changed rule is never mixed with snapshots computed by the old one.
     ``split(batch)`` returns (usable rows with an integer ``route`` column that
     is a function of the key, rejected rows or None); ``recompute(landed)``
     builds result rows for the keys present in ``landed`` (all landed rows of
@@ -43,14 +45,15 @@ class IncrementalJob:
     """
 
     name: str
+    version: int
     keys: Sequence[str]
     split: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
     recompute: Callable[[DataFrame], DataFrame]
     result_schema: str
 
 
-def job_dir(spark: SparkSession, source_root: str, name: str) -> str:
-    return f"{shared_dir(spark)}/streams/{dataset_tag(source_root)}/{name}"
+def job_dir(spark: SparkSession, source_root: str, job: IncrementalJob) -> str:
+    return f"{shared_dir(spark)}/streams/{dataset_tag(source_root)}/{job.name}-v{job.version}"
 
 
 def _versions(spark: SparkSession, snapshots: str) -> list[int]:
@@ -117,7 +120,7 @@ def run_to_completion(spark: SparkSession, job: IncrementalJob, stream: DataFram
     Progress is checkpointed under the shared folder, so a stopped run resumes
     from the last committed batch; rerunning after completion is a no-op.
     """
-    base = job_dir(spark, source_root, job.name)
+    base = job_dir(spark, source_root, job)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: process_batch(spark, job, base, df, bid))
              .option("checkpointLocation", f"{base}/checkpoint")

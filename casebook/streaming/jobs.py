@@ -47,7 +47,7 @@ def bank_running_balance_stream(spark: SparkSession, root: str,
             F.count("*").alias("txn_count"))
 
     job = IncrementalJob(
-        "ledger_balances", ["customer_id"], split, recompute,
+        "ledger_balances", 1, ["customer_id"], split, recompute,
         "customer_id long, balance long, last_txn_date date, txn_count long")
     stream = stream_table(spark, root, "customer_transactions", max_files_per_trigger)
     return run_to_completion(spark, job, stream, root)
@@ -66,7 +66,7 @@ def click_visit_summary_stream(spark: SparkSession, root: str,
         return visit_summary(landed.distinct(), pages, campaigns)
 
     job = IncrementalJob(
-        "visit_summary", ["visit_id"], split, recompute,
+        "visit_summary", 1, ["visit_id"], split, recompute,
         "visit_id string, cookie_id string, visit_start_time timestamp_ntz, page_views long, "
         "cart_adds long, purchase int, campaign_name string, impressions long, clicks long, "
         "cart_products string")
@@ -91,7 +91,7 @@ def click_hourly_events_stream(spark: SparkSession, root: str,
             F.count("*").alias("events"), F.count_distinct("visit_id").alias("visits"))
 
     job = IncrementalJob(
-        "hourly_events", ["window_start", "event_type"], split, recompute,
+        "hourly_events", 1, ["window_start", "event_type"], split, recompute,
         "window_start timestamp_ntz, event_type int, events long, visits long")
     stream = stream_table(spark, root, "site_events", max_files_per_trigger)
     return run_to_completion(spark, job, stream, root)
