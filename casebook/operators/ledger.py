@@ -12,16 +12,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def daily_running_balance(ledger: DataFrame, key: str, date: str, amount: str,
+                          out: str = "running_balance") -> DataFrame:
+    """Per (entity, date) with rows: the day's flow, row count and end-of-day balance.
+
+    The day totals are a partial aggregation, so the ordered window runs over
+    an entity's distinct dates, never over its rows: a customer holding a
+    third of the ledger still has at most one row per calendar day here.
+    """
+    days = ledger.groupBy(key, date).agg(F.sum(amount).alias("flow"), F.count("*").alias("rows"))
+    w = (Window.partitionBy(key).orderBy(F.col(date))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return days.withColumn(out, F.sum("flow").over(w))
+
+
 def running_balance(ledger: DataFrame, key: str, date: str, amount: str,
                     out: str = "running_balance") -> DataFrame:
     """Attach the sum of ``amount`` over the entity's rows dated on or before each row's date.
 
-    The window frame is RANGE UNBOUNDED PRECEDING .. CURRENT ROW on the date,
-    so same-day rows (which have no order) all carry the end-of-day value.
+    Same-day rows (which have no order) all carry the end-of-day value. The
+    balance is computed per day (:func:`daily_running_balance`) and joined
+    back on (entity, date), which spreads a large entity's rows by date.
+    Entity and date must be non-null.
     """
-    w = (Window.partitionBy(key).orderBy(F.col(date))
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return ledger.withColumn(out, F.sum(amount).over(w))
+    days = daily_running_balance(ledger, key, date, amount, out).select(key, date, out)
+    return ledger.join(days, [key, date], "inner").select(*ledger.columns, out)
 
 
 def daily_flows(ledger: DataFrame, key: str, date: str, amount: str) -> DataFrame:

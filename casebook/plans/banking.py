@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.rounding import pct_half_up, ratio_half_up
-from casebook.operators.ledger import daily_flows, entity_calendar, monthly_closing, running_balance
+from casebook.operators.ledger import (
+    daily_flows, daily_running_balance, entity_calendar, monthly_closing, running_balance)
 from casebook.operators.sequential import scan_groups
 from casebook.sources.storage import output_path, write_and_read
 from casebook.sources.tables import read_table
@@ -105,13 +106,18 @@ def bank_running_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bank_balance_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Min, max and per-row mean of each customer's running balance."""
-    rb = bank_running_balance(spark, root)
-    per = rb.groupBy("customer_id").agg(
+    """Min, max and per-row mean of each customer's running balance.
+
+    Computed from end-of-day balances weighted by the day's row count, so no
+    row-level join is needed.
+    """
+    days = daily_running_balance(_ledger(spark, root), "customer_id", "txn_date", "signed_amount")
+    per = days.groupBy("customer_id").agg(
         F.min("running_balance").alias("min_balance"),
         F.max("running_balance").alias("max_balance"),
-        F.sum("running_balance").alias("__s"), F.count("*").alias("__n"))
-    return per.select("customer_id", "min_balance", "max_balance",
+        F.sum(F.col("running_balance") * F.col("rows")).alias("__s"), F.sum("rows").alias("__n"))
+    return per.select("customer_id", F.col("min_balance").cast("long").alias("min_balance"),
+                      F.col("max_balance").cast("long").alias("max_balance"),
                       ratio_half_up(F.col("__s"), F.col("__n"), 1).alias("avg_balance"))
 
 
