@@ -73,6 +73,7 @@ def bank_ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bank_type_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Number and total (unsigned) amount of valid transactions per type."""
     return _ledger(spark, root).groupBy("txn_type").agg(
         F.count("*").alias("txn_count"), F.sum("txn_amount").cast("long").alias("total_amount"))
 
@@ -251,14 +252,17 @@ def _closed_stints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bank_node_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct (region, node) pairs in the allocation table."""
     return _nodes(spark, root).agg(F.count_distinct("region_id", "node_id").alias("nodes"))
 
 
 def bank_region_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct nodes seen in each region."""
     return _nodes(spark, root).groupBy("region_id").agg(F.count_distinct("node_id").alias("nodes"))
 
 
 def bank_region_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct customers with a stint in each region."""
     return _nodes(spark, root).groupBy("region_id").agg(
         F.count_distinct("customer_id").alias("customers"))
 

@@ -188,6 +188,7 @@ def click_product_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_category_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The product funnel's views, cart adds, purchases and abandons summed per category."""
     return (_funnel(spark, root).filter(F.col("product_category").isNotNull())
             .groupBy("product_category")
             .agg(*[F.sum(c).cast("long").alias(c)
@@ -210,10 +211,12 @@ def _best_ratio(f: DataFrame, num: str, den: str, pct_col: str) -> DataFrame:
 
 
 def click_most_abandoned(spark: SparkSession, root: str) -> DataFrame:
+    """Products with the highest rounded share of cart adds abandoned, ties kept."""
     return _best_ratio(_funnel(spark, root), "abandoned", "cart_adds", "abandon_pct")
 
 
 def click_best_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Products with the highest rounded view-to-purchase conversion, ties kept."""
     return _best_ratio(_funnel(spark, root), "purchased", "views", "conversion_pct")
 
 
@@ -231,6 +234,7 @@ def click_funnel_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_top_products_by_purchase(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Products ranked in the top ``n`` by purchased cart adds (gaps after ties)."""
     f = _funnel(spark, root).select("product_id", "product_name", "purchased")
     return rank_within(f, [F.col("purchased").desc()], n, rank_col="purchase_rank").withColumn(
         "purchase_rank", F.col("purchase_rank").cast("int"))
@@ -254,17 +258,20 @@ def click_campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- traffic
 
 def click_monthly_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visits with an event in each calendar month."""
     ev = read_table(spark, root, "site_events")
     return ev.groupBy(F.trunc(F.to_date("event_time"), "month").alias("month_start")).agg(
         F.count_distinct("visit_id").alias("visits"))
 
 
 def click_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events per event type, with the type's display name."""
     per = _events(spark, root).groupBy("event_type").agg(F.count("*").alias("events"))
     return per.select("event_type", event_name(F.col("event_type")).alias("event_name"), "events")
 
 
 def click_purchase_visit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, visits with a purchase, and their share."""
     per = read_table(spark, root, "site_events").groupBy("visit_id").agg(
         F.max(_type(PURCHASE).cast("int")).alias("p"))
     agg = per.agg(F.count("*").alias("visits"), F.count_if(F.col("p") == 1).alias("purchase_visits"))
@@ -286,6 +293,7 @@ def click_checkout_dropoff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_top_pages(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The pages ranked in the top ``n`` by distinct page views, ties kept."""
     views = (_events(spark, root).filter(_type(PAGE_VIEW) & F.col("page_id").isNotNull())
              .groupBy("page_id").agg(F.count("*").alias("views")))
     top = rank_within(views, [F.col("views").desc()], n, rank_col="page_rank")
@@ -295,6 +303,7 @@ def click_top_pages(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def click_category_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct page views and cart adds per product category."""
     pages = _pages(spark, root).filter(F.col("product_category").isNotNull())
     per_page = (_events(spark, root).filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
                 .groupBy("page_id").agg(F.count_if(_type(PAGE_VIEW)).alias("v"),

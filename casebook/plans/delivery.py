@@ -165,26 +165,31 @@ def _order_facts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- volumes
 
 def delivery_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Pizzas ordered, distinct orders and distinct customers (cancelled included)."""
     return read_table(spark, root, "pizza_orders").agg(
         F.count("*").alias("pizzas"), F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"))
 
 
 def delivery_runner_completed(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders per runner among its clean runs."""
     return clean_runs(spark, root).groupBy("runner_id").agg(
         F.count_if(F.col("delivered")).alias("delivered_orders"))
 
 
 def delivery_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered pizzas per pizza type."""
     return delivered_lines(spark, root).groupBy("pizza_id").agg(F.count("*").alias("pizzas"))
 
 
 def delivery_customer_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Pizzas of each type per customer, every ordered row counting."""
     return read_table(spark, root, "pizza_orders").groupBy("customer_id", "pizza_id").agg(
         F.count("*").alias("pizzas"))
 
 
 def delivery_largest_order(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered order or orders with the most pizzas."""
     per = delivered_lines(spark, root).groupBy("order_id").agg(F.count("*").alias("pizzas"))
     return rows_at_extreme(per, "pizzas")
 
@@ -194,21 +199,25 @@ def _changed() -> Column:
 
 
 def delivery_changed_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, delivered pizzas with and without modifiers."""
     return delivered_lines(spark, root).groupBy("customer_id").agg(
         F.count_if(_changed()).alias("changed"), F.count_if(~_changed()).alias("unchanged"))
 
 
 def delivery_both_modifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered pizzas carrying both exclusions and extras."""
     both = (F.size("exclusion_ids") > 0) & (F.size("extra_ids") > 0)
     return delivered_lines(spark, root).agg(F.count_if(both).alias("pizzas"))
 
 
 def delivery_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Pizzas ordered per hour of the day."""
     return read_table(spark, root, "pizza_orders").groupBy(
         F.hour("order_time").cast("int").alias("order_hour")).agg(F.count("*").alias("pizzas"))
 
 
 def delivery_weekday_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Pizzas ordered per day of the week (Sunday = 0)."""
     return read_table(spark, root, "pizza_orders").groupBy(
         weekday_sunday0("order_time").alias("weekday_no"),
         weekday_name("order_time").alias("weekday_name")).agg(F.count("*").alias("pizzas"))
@@ -238,10 +247,12 @@ def delivery_pickup_wait(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_prep_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order-to-pickup minutes by number of pizzas in the order."""
     return _avg_wait(_waits(spark, root), "pizzas")
 
 
 def delivery_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delivery distance per customer, each order once."""
     runs = _delivered_runs(spark, root).filter(F.col("distance_km").isNotNull())
     per = runs.join(_order_facts(spark, root), "order_id").groupBy("customer_id").agg(
         F.count("*").alias("__n"), F.sum("distance_km").alias("__s"))
@@ -250,6 +261,7 @@ def delivery_customer_distance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_duration_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Longest, shortest and spread of delivered run durations."""
     runs = _delivered_runs(spark, root).filter(F.col("duration_min").isNotNull())
     agg = runs.agg(F.max("duration_min").alias("max_duration_min"),
                    F.min("duration_min").alias("min_duration_min"))
@@ -268,6 +280,7 @@ def delivery_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Assigned and delivered runs per runner, with the delivered share."""
     per = clean_runs(spark, root).groupBy("runner_id").agg(
         F.count("*").alias("assigned"), F.count_if(F.col("delivered")).alias("delivered"))
     # round(delivered / assigned, 2) * 100 is the whole-number percentage
@@ -290,12 +303,14 @@ def _ratings(runs: DataFrame) -> DataFrame:
 
 
 def delivery_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Speed and speed-band rating of every delivered run with distance and duration."""
     runs = _delivered_runs(spark, root).filter(
         F.col("distance_km").isNotNull() & F.col("duration_min").isNotNull())
     return _ratings(runs).select("order_id", "runner_id", "speed_kmh", "rating")
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per delivered order with lines: times, wait, duration, speed, rating, pizzas."""
     runs = _ratings(_delivered_runs(spark, root))
     joined = runs.join(_order_facts(spark, root), "order_id")
     return joined.select(
@@ -370,6 +385,7 @@ def recipe_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recipe_modifier_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Times each topping is excluded and added over all clean lines."""
     lines = valid_lines(spark, root)
     tagged = lines.select(F.explode(F.concat(
         F.transform("exclusion_ids", lambda t: F.struct(t.alias("t"), F.lit(1).alias("e"))),
@@ -404,6 +420,7 @@ def _bag_counts() -> Column:
 
 
 def recipe_item_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    """Toppings and quantities of every clean line after its modifiers."""
     lines = clean_lines(spark, root)
     rows = lines.select("order_id", "line_no", F.explode(_bag_counts()).alias("b"))
     return rows.select("order_id", "line_no", F.col("b.topping_id").alias("topping_id"),

@@ -42,6 +42,7 @@ def parse_panel(raw: DataFrame) -> DataFrame:
 
 
 def clean_panel(parsed: DataFrame) -> DataFrame:
+    """Usable rows of a parsed panel in the clean panel's columns."""
     return parsed.filter(F.col("reject_reason").isNull()).select(
         "month_start", F.col("interest_key").alias("interest_id"), "composition",
         "index_value", "ranking", "percentile_ranking")
@@ -64,6 +65,7 @@ def interest_ingest(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 def interest_month_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per month, the missing month included."""
     return _raw(spark, root).groupBy(month_year_start("month_year").alias("month_start")).agg(
         F.count("*").alias("rows"))
 
@@ -82,11 +84,13 @@ def interest_null_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_counts(p: DataFrame) -> DataFrame:
+    """Rows and distinct months per interest of a clean panel."""
     return p.groupBy("interest_id").agg(
         F.count("*").alias("rows"), F.count_distinct("month_start").alias("total_months"))
 
 
 def interest_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct months present for each interest."""
     return record_counts(panel(spark, root))
 
 
@@ -97,6 +101,7 @@ def _coverage(p: DataFrame) -> DataFrame:
 
 
 def interest_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Interests present in every month of the panel."""
     return _coverage(panel(spark, root)).filter("complete").select("interest_id")
 
 
@@ -120,6 +125,7 @@ def cumulative_cutoff(p: DataFrame) -> DataFrame:
 
 
 def interest_cumulative_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of interests by months present, flagging the 90 percent cutoff."""
     return cumulative_cutoff(panel(spark, root))
 
 
@@ -128,6 +134,7 @@ def _cutoff(p: DataFrame) -> Column:
 
 
 def interest_rows_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Interests and rows that fall below the months cutoff."""
     p = panel(spark, root)
     cut = _cutoff(p)
     rc = record_counts(p)
@@ -139,6 +146,7 @@ def interest_rows_removed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_monthly_uniques(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct interests per month among those at or above the months cutoff."""
     p = panel(spark, root)
     cut = _cutoff(p)
     keep = record_counts(p).filter(cut.isNull() | (F.col("total_months") >= cut)).select("interest_id")
@@ -191,6 +199,7 @@ def interest_composition_extremes(spark: SparkSession, root: str, n: int = 10) -
 
 
 def interest_lowest_ranking(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The five interests with the lowest mean ranking (ties kept), among established ones."""
     p = _established(panel(spark, root))
     per = p.groupBy("interest_id").agg(F.sum("ranking").alias("__s"), F.count("ranking").alias("__n"))
     avg = per.select("interest_id", ratio_half_up(F.col("__s"), F.col("__n")).alias("avg_ranking"))
@@ -204,11 +213,13 @@ def _volatility(p: DataFrame) -> DataFrame:
 
 
 def most_volatile(p: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` established interests whose percentile ranking deviates most."""
     vol = _volatility(_established(p))
     return rank_within(vol, [F.col("stddev_pct").desc()], n).select("interest_id", "stddev_pct")
 
 
 def interest_most_volatile(spark: SparkSession, root: str) -> DataFrame:
+    """The five interests whose percentile ranking varies most."""
     return most_volatile(panel(spark, root))
 
 
@@ -240,6 +251,7 @@ def _avg_composition(p: DataFrame) -> DataFrame:
 
 
 def index_top(p: DataFrame, n: int = 10) -> DataFrame:
+    """Per month, the interests ranked in the top ``n`` by average composition."""
     top = rank_within(_avg_composition(p), [F.col("avg_composition").desc()], n,
                       by=["month_start"], rank_col="month_rank")
     return top.select("month_start", "interest_id", "avg_composition",
@@ -247,10 +259,12 @@ def index_top(p: DataFrame, n: int = 10) -> DataFrame:
 
 
 def interest_index_top(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the ten interests with the highest average composition, ties kept."""
     return index_top(panel(spark, root))
 
 
 def interest_index_frequent(spark: SparkSession, root: str) -> DataFrame:
+    """Interests appearing in the most monthly top-ten lists."""
     from casebook.operators.ranking import rows_at_extreme
     top = index_top(panel(spark, root))
     per = top.groupBy("interest_id").agg(F.count_distinct("month_start").alias("appearances"))
@@ -258,6 +272,7 @@ def interest_index_frequent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_index_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each month's top-ten average compositions."""
     top = index_top(panel(spark, root))
     per = top.groupBy("month_start").agg(F.sum("avg_composition").alias("__s"),
                                          F.count("*").alias("__n"))

@@ -20,7 +20,7 @@ from casebook.operators.dimensions import checked_broadcast
 from casebook.operators.ranking import rows_at_extreme
 from casebook.operators.shares import share_of_total
 from casebook.sources.storage import output_path, write_and_read
-from casebook.sources.tables import read_table
+from casebook.sources.tables import is_directory, read_table
 
 MONEY = "decimal(18,2)"
 
@@ -91,6 +91,7 @@ def high_level(lines: DataFrame) -> DataFrame:
 
 
 def retail_high_level(spark: SparkSession, root: str) -> DataFrame:
+    """Total quantity, gross revenue and exact discount over all lines."""
     return high_level(_lines(spark, root))
 
 
@@ -122,6 +123,7 @@ def transaction_stats(lines: DataFrame) -> DataFrame:
 
 
 def retail_transaction_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and per-transaction means of products, revenue and discount."""
     return transaction_stats(_lines(spark, root))
 
 
@@ -165,6 +167,7 @@ def member_split(lines: DataFrame) -> DataFrame:
 
 
 def retail_member_split(spark: SparkSession, root: str) -> DataFrame:
+    """Share of transactions by member flag (true wins when lines disagree)."""
     return member_split(_lines(spark, root))
 
 
@@ -218,10 +221,12 @@ def _level_totals(totals: DataFrame, id_col: str, name_col: str) -> DataFrame:
 
 
 def retail_segment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity, revenue and discount per product segment."""
     return _level_totals(_known_totals(spark, root), "segment_id", "segment_name")
 
 
 def retail_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity, revenue and discount per product category."""
     return _level_totals(_known_totals(spark, root), "category_id", "category_name")
 
 
@@ -231,10 +236,12 @@ def _best_sellers(totals: DataFrame, id_col: str, name_col: str) -> DataFrame:
 
 
 def retail_segment_best_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Best-selling products by quantity in each segment, ties kept."""
     return _best_sellers(_known_totals(spark, root), "segment_id", "segment_name")
 
 
 def retail_category_best_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Best-selling products by quantity in each category, ties kept."""
     return _best_sellers(_known_totals(spark, root), "category_id", "category_name")
 
 
@@ -272,6 +279,7 @@ def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def retail_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all transactions containing each product."""
     return penetration(_lines(spark, root), _products(spark, root))
 
 
@@ -340,8 +348,10 @@ def retail_monthly_report(spark: SparkSession, root: str,
     path = output_path(spark, root, "retail_monthly_report")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_month").parquet(path))
+    if not is_directory(spark, path):
+        return spark.createDataFrame([], "report string, key string, metric string, value double")
     written = spark.read.parquet(path)
-    return (written.filter(F.col("report_month") == F.lit(first.isoformat()))
+    return (written.filter(F.col("report_month").cast("string") == F.lit(first.isoformat()))
             .select("report", "key", "metric", "value"))
 
 

@@ -77,10 +77,12 @@ def subs_ingest_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subs_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct customers in the change log."""
     return _raw(spark, root).agg(F.count_distinct("customer_id").alias("customers"))
 
 
 def subs_trials_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Trial starts per calendar month."""
     return (_changes(spark, root).filter(F.col("plan_id") == 0)
             .groupBy(F.trunc("start_date", "month").alias("month_start"))
             .agg(F.count("*").alias("trials")))
@@ -88,6 +90,7 @@ def subs_trials_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def subs_plan_events_since(spark: SparkSession, root: str,
                            since: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """Plan changes starting on or after ``since``, per plan."""
     return (_changes(spark, root).filter(F.col("start_date") >= F.lit(since))
             .groupBy("plan_id").agg(F.count("*").alias("events"))
             .select("plan_id", plan_name(F.col("plan_id")).alias("plan_name"), "events"))
@@ -151,6 +154,7 @@ def subs_mix_at_date(spark: SparkSession, root: str,
 
 
 def subs_annual_upgrades(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Customers starting the annual plan within ``year``."""
     return (_raw(spark, root)
             .filter((F.col("plan_id") == 3) & (F.year("start_date") == year))
             .agg(F.count_distinct("customer_id").alias("customers")))

@@ -72,6 +72,7 @@ def weekly_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_day_names(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday names on which the reported weeks start."""
     return weeks(spark, root).select(weekday_name("week_date").alias("day_name")).distinct()
 
 
@@ -83,16 +84,19 @@ def weekly_missing_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_yearly_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Total transactions per calendar year."""
     return weeks(spark, root).groupBy("calendar_year").agg(
         F.sum("transactions").cast("long").alias("transactions"))
 
 
 def weekly_region_month_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per region and month number, years combined."""
     return weeks(spark, root).groupBy("region", "month_number").agg(
         F.sum("sales").cast("long").alias("sales"))
 
 
 def weekly_platform_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and extract rows per platform."""
     return weeks(spark, root).groupBy("platform").agg(
         F.sum("transactions").cast("long").alias("transactions"),
         F.count("*").alias("row_count"))
@@ -110,18 +114,21 @@ def weekly_platform_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_demographic_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each demographic's share of its year's sales."""
     per = weeks(spark, root).groupBy("calendar_year", "demographic").agg(
         F.sum("sales").cast("long").alias("sales"))
     return share_of_total(per, "sales", within=["calendar_year"])
 
 
 def weekly_retail_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """Share of Retail-platform sales by age band and demographic."""
     per = (weeks(spark, root).filter(F.col("platform") == "Retail")
            .groupBy("age_band", "demographic").agg(F.sum("sales").cast("long").alias("sales")))
     return share_of_total(per, "sales")
 
 
 def weekly_transaction_size(spark: SparkSession, root: str) -> DataFrame:
+    """Average transaction value per year and platform, as a ratio of totals."""
     per = weeks(spark, root).groupBy("calendar_year", "platform").agg(
         F.sum("sales").alias("s"), F.sum("transactions").alias("t"))
     return per.select("calendar_year", "platform",
@@ -129,10 +136,12 @@ def weekly_transaction_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_impact_4w(spark: SparkSession, root: str, event: dt.date = EVENT_DATE) -> DataFrame:
+    """Sales in the four weeks before and after the change date, and the change."""
     return before_after(weeks(spark, root), "week_date", "sales", event, 4)
 
 
 def weekly_impact_12w(spark: SparkSession, root: str, event: dt.date = EVENT_DATE) -> DataFrame:
+    """Sales in the twelve weeks before and after the change date, and the change."""
     return before_after(weeks(spark, root), "week_date", "sales", event, 12)
 
 

@@ -53,6 +53,7 @@ class IncrementalJob:
 
 
 def job_dir(spark: SparkSession, source_root: str, job: IncrementalJob) -> str:
+    """Folder holding one job's checkpoint, landing, quarantine and snapshots."""
     return f"{shared_dir(spark)}/streams/{dataset_tag(source_root)}/{job.name}-v{job.version}"
 
 

@@ -130,3 +130,35 @@ def test_weekly_cleaning_edge_rows(spark, tmp_path):
                    (d(2020, 6, 15), "unknown", "unknown", "unknown", 100.5)]
     impact = weekly.weekly_impact_4w(spark, root).collect()[0]
     assert (impact.before_sales, impact.after_sales, impact.change, impact.change_pct) == (17, 1005, 988, 5811.76)
+
+
+def test_monthly_report_matches_the_reports_on_the_month(spark):
+    from pyspark.sql import functions as F
+
+    from casebook.plans import retail
+    from casebook.sources.tables import read_table
+    from tests.conftest import dataset
+
+    root = dataset("sf0.001")
+    got = {(r.report, r.key, r.metric): r.value
+           for r in retail.retail_monthly_report(spark, root, d(2021, 2, 1)).collect()}
+    lines = read_table(spark, root, "basket_lines").filter(
+        (F.col("start_txn_time") >= F.lit(ts(2021, 2, 1))) & (F.col("start_txn_time") < F.lit(ts(2021, 3, 1))))
+    high = retail.high_level(lines).collect()[0]
+    assert got[("retail_high_level", "all", "gross_revenue")] == high.gross_revenue
+    assert got[("retail_high_level", "all", "total_discount")] == float(high.total_discount)
+    stats = retail.transaction_stats(lines).collect()[0]
+    assert got[("retail_transaction_stats", "all", "avg_revenue")] == stats.avg_revenue
+    pen = {r.product_name: r.penetration_pct for r in retail.penetration(
+        lines, read_table(spark, root, "product_details")).collect()}
+    assert {k[1]: v for k, v in got.items() if k[0] == "retail_penetration"} == pen
+    assert retail.retail_monthly_report(spark, root, d(2030, 1, 1)).count() == 0
+
+
+def test_recipes_of_ordered_pizzas(spark, tmp_path):
+    t = ts(2021, 1, 1, 12)
+    root = write_tables(spark, str(tmp_path), {"pizza_orders": [
+        (1, 1, 2, None, None, t), (2, 1, 2, "", "", t), (3, 2, 3, None, None, t)]})
+    got = sorted(tuple(r) for r in delivery.recipe_normalize(spark, root).collect())
+    # pizza 3 has no standard recipe
+    assert got == [(2, 4), (2, 6), (2, 7), (2, 9), (2, 11), (2, 12)]
