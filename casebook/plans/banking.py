@@ -101,6 +101,16 @@ def bank_active_by_month(spark: SparkSession, root: str) -> DataFrame:
         F.count_if((F.col("dep") >= 2) & (F.col("out") >= 1)).alias("active_customers"))
 
 
+def bank_active_transactions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, transactions made by customers with more than one transaction that month."""
+    per = (_ledger(spark, root).withColumn("month_start", F.trunc("txn_date", "month"))
+           .groupBy("month_start", "customer_id").agg(F.count("*").alias("n")))
+    return per.groupBy("month_start").agg(
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
+        .alias("transactions"),
+        F.count_if(F.col("n") > 1).alias("customers"))
+
+
 def bank_running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Every valid ledger row with the customer's end-of-day running balance."""
     return running_balance(_ledger(spark, root), "customer_id", "txn_date", "signed_amount")

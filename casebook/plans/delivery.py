@@ -251,6 +251,15 @@ def delivery_prep_by_size(spark: SparkSession, root: str) -> DataFrame:
     return _avg_wait(_waits(spark, root), "pizzas")
 
 
+def delivery_pickup_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Longest and shortest order-to-pickup wait of delivered orders, and the spread, in minutes."""
+    w = _waits(spark, root).agg(F.max("wait_us").alias("__hi"), F.min("wait_us").alias("__lo"))
+    minute = F.lit(60_000_000)
+    return w.select(ratio_half_up(F.col("__hi"), minute).alias("max_wait_min"),
+                    ratio_half_up(F.col("__lo"), minute).alias("min_wait_min"),
+                    ratio_half_up(F.col("__hi") - F.col("__lo"), minute).alias("spread_min"))
+
+
 def delivery_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     """Mean delivery distance per customer, each order once."""
     runs = _delivered_runs(spark, root).filter(F.col("distance_km").isNotNull())

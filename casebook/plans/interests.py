@@ -206,6 +206,17 @@ def interest_lowest_ranking(spark: SparkSession, root: str, n: int = 5) -> DataF
     return rank_within(avg, [F.col("avg_ranking").asc()], n).select("interest_id", "avg_ranking")
 
 
+def interest_lowest_composition(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The interests ranked in the bottom ``n`` by mean monthly composition (ties kept),
+    among interests present in at least six months."""
+    p = _established(panel(spark, root))
+    per = p.groupBy("interest_id").agg(
+        F.sum(F.col("composition").cast("decimal(18,6)")).alias("__s"), F.count("composition").alias("__n"))
+    avg = per.select("interest_id",
+                     ratio_half_up(F.col("__s"), F.col("__n"), 2, scale_in=6).alias("avg_composition"))
+    return rank_within(avg, [F.col("avg_composition").asc()], n).select("interest_id", "avg_composition")
+
+
 def _volatility(p: DataFrame) -> DataFrame:
     per = p.groupBy("interest_id").agg(F.stddev_samp("percentile_ranking").alias("__sd"))
     return per.filter(F.col("__sd").isNotNull()).select(
