@@ -44,17 +44,26 @@ def daily_flows(ledger: DataFrame, key: str, date: str, amount: str) -> DataFram
     return ledger.groupBy(key, date).agg(F.sum(amount).alias("flow"))
 
 
-def entity_calendar(flows: DataFrame, key: str, date: str, last_day) -> DataFrame:
+def closing_calendar(flows: DataFrame, key: str, date: str, last_day) -> DataFrame:
     """Every day from each entity's first dated row through ``last_day`` (a Column).
 
-    Returns (key, day, flow) with flow 0 on idle days. The expansion is per
-    entity and bounded by the ledger's date span.
+    Returns (key, day, flow, closing): flow is 0 on idle days and closing is
+    the balance at the end of the day. The running balance is taken over the
+    entity's days with transactions only; each of those rows is then expanded
+    to the days until the entity's next transaction, so idle days never need
+    a join back to the flows. The expansion keeps the partitioning by entity.
     """
-    firsts = flows.groupBy(key).agg(F.min(date).alias("__first"))
-    days = firsts.select(
-        key, F.explode(F.sequence(F.col("__first"), last_day)).alias("day"))
-    return (days.join(flows.withColumnRenamed(date, "day"), [key, "day"], "left")
-            .withColumn("flow", F.coalesce(F.col("flow"), F.lit(0)).cast("long")))
+    w = Window.partitionBy(key).orderBy(date)
+    spans = flows.select(
+        key, F.col(date).alias("__d"), "flow",
+        F.sum("flow").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("closing"),
+        F.coalesce(F.date_sub(F.lead(date).over(w), 1), last_day).alias("__end"))
+    days = spans.select(key, "__d", "flow", "closing",
+                        F.explode(F.sequence(F.col("__d"), F.col("__end"))).alias("day"))
+    return days.select(
+        key, "day",
+        F.when(F.col("day") == F.col("__d"), F.col("flow")).otherwise(F.lit(0)).cast("long").alias("flow"),
+        F.col("closing").cast("long").alias("closing"))
 
 
 def monthly_closing(ledger: DataFrame, key: str, date: str, amount: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.rounding import pct_half_up, ratio_half_up
 from casebook.operators.ledger import (
-    daily_flows, daily_running_balance, entity_calendar, monthly_closing, running_balance)
+    closing_calendar, daily_flows, daily_running_balance, monthly_closing, running_balance)
 from casebook.operators.sequential import scan_groups
 from casebook.sources.storage import output_path, write_and_read
 from casebook.sources.tables import read_table
@@ -162,10 +162,7 @@ def _daily_closing(spark: SparkSession, root: str) -> DataFrame:
     """(customer_id, day, flow, closing) for every day a customer exists."""
     flows = daily_flows(_ledger(spark, root), "customer_id", "txn_date", "signed_amount")
     last_day = flows.agg(F.max("txn_date")).scalar()
-    cal = entity_calendar(flows, "customer_id", "txn_date", last_day)
-    w = (Window.partitionBy("customer_id").orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return cal.withColumn("closing", F.sum("flow").over(w))
+    return closing_calendar(flows, "customer_id", "txn_date", last_day)
 
 
 def _ledger_months(spark: SparkSession, root: str) -> DataFrame:
