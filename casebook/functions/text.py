@@ -36,13 +36,3 @@ def pieces_are_ints(pieces: Column) -> Column:
 def pieces_to_ints(pieces: Column) -> Column:
     """Cast each piece of a string array to int (null where not an integer)."""
     return F.transform(pieces, lambda p: p.try_cast("int"))
-
-
-def leading_decimal(c: Column | str) -> Column:
-    """The number at the start of a measurement such as '12.5km' or '25 mins' as text."""
-    return F.regexp_extract(_c(c), r"^\s*([0-9]+(\.[0-9]+)?)", 1)
-
-
-def unit_is_known(c: Column | str, units_regex: str) -> Column:
-    """True when the text is a number followed only by an allowed unit and spaces."""
-    return F.trim(_c(c)).rlike(r"^[0-9]+(\.[0-9]+)?\s*(" + units_regex + r")?\s*$")

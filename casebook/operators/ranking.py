@@ -38,9 +38,3 @@ def rank_within(df: DataFrame, order: Sequence[Column], k: int,
     """
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
     return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= k)
-
-
-def dense_rank_within(df: DataFrame, order: Sequence[Column], by: Sequence[str],
-                      rank_col: str = "rank") -> DataFrame:
-    """Attach ``dense_rank()`` under ``order`` per ``by`` group."""
-    return df.withColumn(rank_col, F.dense_rank().over(Window.partitionBy(*by).orderBy(*order)))
