@@ -15,7 +15,8 @@ failure rewrites exactly the same files:
    keys + the recomputed rows. Readers take the latest finished version.
 
 Without a table format that supports MERGE, step 3 rewrites the snapshot;
-the recompute in step 2 only touches the keys that changed.
+the recompute in step 2 only touches the keys that changed. Superseded
+snapshot versions written by a run are removed when the run completes.
 """
 
 from __future__ import annotations
@@ -114,18 +115,36 @@ def process_batch(spark: SparkSession, job: IncrementalJob, base: str,
         batch.unpersist()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def run_to_completion(spark: SparkSession, job: IncrementalJob, stream: DataFrame,
                       source_root: str) -> DataFrame:
     """Process everything available in ``stream`` and return the latest snapshot.
 
     Progress is checkpointed under the shared folder, so a stopped run resumes
     from the last committed batch; rerunning after completion is a no-op.
+    Snapshot versions this run wrote and then superseded are removed once
+    every batch has committed.
     """
     base = job_dir(spark, source_root, job)
+    written: list[int] = []
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        process_batch(spark, job, base, df, batch_id)
+        written.append(batch_id)
+
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: process_batch(spark, job, base, df, bid))
+             .foreachBatch(batch)
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    latest = _versions(spark, f"{base}/snapshots")
+    for version in sorted(set(written))[:-1]:
+        if latest and version != latest[-1]:
+            _remove(spark, f"{base}/snapshots/{SNAPSHOT_PREFIX}{version}")
     return latest_snapshot(spark, base, job.result_schema)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from casebook.plans import banking, clickstream
+from casebook.sources.storage import dataset_tag, shared_dir
 from casebook.sources.tables import read_table
 from casebook.streaming import jobs
 from tests.compare import same_rows
@@ -62,6 +63,10 @@ def test_visit_summary_stream_matches_batch(spark, tmp_path):
     got = jobs.click_visit_summary_stream(spark, root, max_files_per_trigger=1)
     want = clickstream.click_visit_summary(spark, src)
     assert same_rows(_rows(got), _rows(want)) is None
+    # three batches ran; only the latest snapshot version is kept
+    snapshots = os.path.join(shared_dir(spark).removeprefix("file:"), "streams",
+                             dataset_tag(root), "visit_summary-v1", "snapshots")
+    assert sorted(os.listdir(snapshots)) == ["version=2"]
 
 
 def test_hourly_stream_counts_late_and_repeated_rows_once(spark, tmp_path):
