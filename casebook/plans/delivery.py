@@ -53,14 +53,24 @@ def number_lines(parsed: DataFrame) -> DataFrame:
 
     Lines are numbered in order of (pizza_id, exclusions text, extras text,
     customer_id, order_time), nulls first; identical lines get consecutive
-    numbers, so duplicates stay separate pizzas.
+    numbers, so duplicates stay separate pizzas. Identical lines are first
+    counted together, so the ordered window runs over an order's distinct
+    line variants and the numbers are expanded afterwards.
     """
+    keys = ["order_id", "pizza_id", "exclusions", "extras", "customer_id", "order_time"]
+    variants = parsed.groupBy(*keys).agg(
+        F.count("*").alias("__n"), F.first("exclusion_ids").alias("exclusion_ids"),
+        F.first("extra_ids").alias("extra_ids"))
     w = Window.partitionBy("order_id").orderBy(
         F.col("pizza_id").asc_nulls_first(), F.col("exclusions").asc_nulls_first(),
         F.col("extras").asc_nulls_first(), F.col("customer_id").asc_nulls_first(),
         F.col("order_time").asc_nulls_first())
-    return parsed.select(
-        "order_id", F.row_number().over(w).cast("int").alias("line_no"), "customer_id",
+    before = F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = variants.withColumn("__start", before)
+    numbered = starts.withColumn("line_no", F.explode(F.sequence(
+        (F.col("__start") + 1).cast("int"), (F.col("__start") + F.col("__n")).cast("int"))))
+    return numbered.select(
+        "order_id", F.col("line_no").cast("int").alias("line_no"), "customer_id",
         "pizza_id", "exclusion_ids", "extra_ids", "order_time")
 
 
