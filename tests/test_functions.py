@@ -63,3 +63,17 @@ def test_calendar_conventions(spark):
     # 15 June 2020 is week 24 counted from 1 January (ISO would say 25)
     assert [r.wk for r in rows] == [24, 1, 1, 53]
     assert [r.wd for r in rows] == [1, 3, 0, 4]
+
+
+def test_ratio_half_up_agrees_with_exact_fractions_on_random_pairs(spark):
+    import random
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(-10**12, 10**12), rng.choice([1, 3, 7, 8, 60, 99, 1000, 10**9 + 7]))
+             for _ in range(500)]
+    pairs += [(k * 5, 1000) for k in range(-20, 21)]  # exact half-way points
+    df = spark.createDataFrame(pairs, "n long, d long")
+    for digits in (0, 1, 2, 3):
+        got = df.select("n", "d", ratio_half_up(F.col("n"), F.col("d"), digits).alias("r")).collect()
+        for n, d, r in got:
+            assert r == _half_up(Fraction(n, d), digits), (n, d, digits, r)
