@@ -82,3 +82,32 @@ def test_hourly_stream_counts_late_and_repeated_rows_once(spark, tmp_path):
                           "event_type").agg(F.count("*").alias("events"),
                                             F.count_distinct("visit_id").alias("visits"))
     assert same_rows(_rows(got), _rows(want)) is None
+
+
+def test_ledger_stream_recovers_from_a_failed_batch(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from casebook.streaming import incremental
+
+    src = dataset("sf0.001")
+    root = str(tmp_path / "data")
+    _split_copy(spark, src, root, "customer_transactions", 3)
+    real = incremental.process_batch
+    calls = {"n": 0}
+
+    def failing(spark_, job, base, batch, batch_id):
+        real(spark_, job, base, batch, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated loss after the batch wrote its files")
+
+    monkeypatch.setattr(incremental, "process_batch", failing)
+    with pytest.raises(Exception):
+        jobs.bank_running_balance_stream(spark, root, max_files_per_trigger=1)
+    monkeypatch.setattr(incremental, "process_batch", real)
+    got = jobs.bank_running_balance_stream(spark, root, max_files_per_trigger=1)
+    ledger = banking.valid_ledger(read_table(spark, src, "customer_transactions"))
+    want = ledger.groupBy("customer_id").agg(
+        F.sum("signed_amount").alias("balance"), F.max("txn_date").alias("last_txn_date"),
+        F.count("*").alias("txn_count"))
+    assert same_rows(_rows(got), _rows(want)) is None
