@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from casebook.plans import banking, clickstream, interests, subscriptions
+from casebook.plans import banking, clickstream, delivery, interests, retail, subscriptions, weekly
 from casebook.sources.storage import output_path
 from casebook.sources.tables import read_table
 from tests.conftest import dataset
@@ -18,6 +18,9 @@ CASES = [
     (clickstream.click_ingest_events, "site_events", "event_quarantine", True),
     (interests.interest_ingest, "interest_metrics", "interest_quarantine", True),
     (subscriptions.subs_ingest_changes, "subscriptions", "subscription_quarantine", True),
+    (weekly.weekly_clean, "weekly_sales", "weekly_quarantine", True),
+    (delivery.delivery_clean_lines, "pizza_orders", "line_quarantine", False),
+    (delivery.delivery_clean_runs, "runner_orders", "run_quarantine", True),
 ]
 
 
@@ -32,3 +35,10 @@ def test_rows_accounted_for_and_rerun_is_idempotent(spark, job, table, quarantin
     rejected = spark.read.parquet(output_path(spark, root, quarantine)).count()
     assert first + rejected == expected
     assert job(spark, root).count() == first
+
+
+def test_enriched_lines_keep_every_row(spark):
+    root = dataset("odd") if os.path.isdir(dataset("odd")) else dataset("sf0.001")
+    raw = read_table(spark, root, "basket_lines").count()
+    assert retail.retail_ingest_lines(spark, root).count() == raw
+    assert retail.retail_ingest_lines(spark, root).count() == raw
