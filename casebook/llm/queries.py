@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import packing
+from casebook.llm import chunk_reuse, packing, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +24,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces with their places in sequences of at most 1024 tokens."""
     pieces = packing.token_pieces(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place, size and checksum in the token files, read back from them."""
+    files = token_files.write_token_files(documents(spark, root), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of token ids, and digests of the ids and of the text they decode to."""
+    encoded = chunk_reuse.encode_documents(
+        documents(spark, root), tokenizer_file("word_bpe_49k.json"), decode=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
