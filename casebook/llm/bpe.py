@@ -128,7 +128,7 @@ class PieceEncoder:
         """Ids of all texts one after another, and where each text's ids start (one more than texts)."""
         if not len(flat):
             return np.zeros(0, self._ids.dtype), np.zeros(len(starts), np.int64)
-        cuts = np.append(np.setdiff1d(safe_cuts(flat, starts), [len(flat)], assume_unique=True), len(flat))
+        cuts = safe_cuts(flat, starts)
         ids, counts = self.encode_pieces(flat, cuts)
         return ids, np.append(0, np.cumsum(counts))[np.searchsorted(cuts, starts)]
 

@@ -39,7 +39,7 @@ def encode_shared(encoder: PieceEncoder, flat: np.ndarray, starts: np.ndarray) -
     """Ids of all texts one after another, and where each text's ids start (one more than texts)."""
     if not len(flat):
         return encoder.encode(flat, starts)
-    agreed = np.union1d(safe_cuts(flat, starts), [len(flat)])
+    agreed = safe_cuts(flat, starts)
     after = np.searchsorted(agreed, rolling_cuts(flat))
     # From the agreed place before each cut to the one after it is a join of its own.
     bounds = np.unique(np.concatenate([agreed[np.maximum(after - 1, 0)], agreed[after], starts]))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import chunk_reuse, packing, token_files
+from casebook.llm import chunk_reuse, packing, quality, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +40,10 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that importance resampling keeps for their likeness to those labelled good, with their weights."""
+    docs = documents(spark, root)
+    model = quality.fit(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
+    return quality.resample(docs, model).select("doc_id", "log_weight")

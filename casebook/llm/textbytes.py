@@ -44,7 +44,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
 def safe_cuts(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Places where every tokenizer used here can be run apart without changing its ids.
 
-    These are the starts of texts and each white-space byte that follows a
+    These are the starts and ends of texts and each white-space byte that follows a
     visible character: no token, normalisation or split pattern reaches over
     such a place. Visible here means ASCII or a Latin letter of two bytes; a
     place after any other character is left out, which makes pieces longer

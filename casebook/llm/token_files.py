@@ -199,5 +199,6 @@ def read_token_files(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
                         [doc_ids[first:first + 1000], pa.array(file["start"] + part[:-1]),
                          pa.array(np.diff(part)), binary], names=[id_column, "start", "n_tokens", "ids"])
 
-    return (files.select("path", "start").repartition("path")
+    # A task for each file: Spark would read so few rows in one task.
+    return (files.select("path", "start").repartition(max(1, files.count()))
             .mapInArrow(read, f"`{id_column}` long, start long, n_tokens long, ids binary"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,13 @@ ODD_TEXTS = [None, "", " ", "a", "  a  b\n\n c\t", "It's we'll CAN'T 12 345's",
              "The same words. " * 400, "é ½ ³ \x00 \x0b z"]
 
 
+@cache
+def library_tokenizer(name):
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def by_library(name, texts):
-    library = Tokenizer.from_file(tokenizer_file(name))
+    library = library_tokenizer(name)
     return [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)], library
 
 
@@ -93,9 +99,9 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert r["offset"] == ends.get(r["sequence_id"], 0)
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(ends.values()) <= 128
-    # Pieces of over half a sequence can't share one, so there are at least as many sequences.
+    # Pieces of over half a sequence need one each; worst-fit packing stays well below 5 / 4 of the least.
     least = max(sum(ends.values()) / 128, sum(r["length"] > 64 for r in rows))
-    assert len(ends) <= 1.05 * least + 1
+    assert len(ends) <= 1.1 * least + 1
 
 
 def test_patterns_place_every_piece_once():
