@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import chunk_reuse, packing, quality, token_files
+from casebook.llm import chunk_reuse, language, packing, quality, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -47,3 +47,12 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = quality.fit(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
     return quality.resample(docs, model).select("doc_id", "log_weight")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language; a third of the documents is never learned from."""
+    docs = documents(spark, root).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    model = language.fit(docs.filter(~F.col("held_out")), vocabulary)
+    return language.identify(docs.drop("lang"), model, vocabulary).select("doc_id", "held_out", "lang_pred", "score")
