@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import chunk_reuse, language, packing, quality, token_files
+from casebook.llm import ann, chunk_reuse, exact_search, language, packing, quality, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +56,18 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     model = language.fit(docs.filter(~F.col("held_out")), vocabulary)
     return language.identify(docs.drop("lang"), model, vocabulary).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The vector table of a dataset folder."""
+    return spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+
+
+def exact_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth vector with all others."""
+    return exact_search.largest_products(embeddings(spark, root), F.col("id") % 50 == 0, k=5)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth vector."""
+    return ann.nearest(embeddings(spark, root), F.col("id") % 20 == 0, k=20)
