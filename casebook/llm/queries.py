@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import ann, chunk_reuse, exact_search, language, packing, quality, token_files
+from casebook.llm import ann, chunk_reuse, exact_search, jaccard, language, packing, quality, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +71,8 @@ def exact_matches(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The twenty nearest vectors found for every twentieth vector."""
     return ann.nearest(embeddings(spark, root), F.col("id") % 20 == 0, k=20)
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their word trigrams."""
+    return jaccard.similar_documents(documents(spark, root), words=3, percent=90)
