@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import ann, chunk_reuse, exact_search, jaccard, language, packing, quality, token_files
+from casebook.llm import ann, chunk_reuse, exact_search, jaccard, language, packing, quality, repeated_lines, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +76,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of texts that share nine tenths of their word trigrams."""
     return jaccard.similar_documents(documents(spark, root), words=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the passages that earlier documents hold, and how many lines that took."""
+    docs = documents(spark, root).select("doc_id", "text")
+    return repeated_lines.without_repeated_lines(docs)
