@@ -259,3 +259,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
             .join(joined.withColumnRenamed("node", "first"), "first", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "first", "id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80,
+                      id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with only the document of smallest id in each group of similar texts.
+
+    Rows with the same id are one document, of which one row stays. Texts
+    without words are similar to nothing and stay, as do rows with a null id.
+    """
+    groups = similar_documents(docs, words, percent, id_column, text)
+    later = groups.filter(F.col("component_id") < F.col(id_column)).select(id_column).distinct()
+    rest = docs.join(later, id_column, "left_anti").select(docs.columns)
+    return rest.filter(F.col(id_column).isNotNull()).dropDuplicates([id_column]).union(
+        rest.filter(F.col(id_column).isNull()))

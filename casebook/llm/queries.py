@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import ann, chunk_reuse, exact_search, jaccard, language, packing, quality, repeated_lines, token_files
+from casebook.llm import ann, chat, chunk_reuse, exact_search, jaccard, language, packing, quality, repeated_lines, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +82,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the passages that earlier documents hold, and how many lines that took."""
     docs = documents(spark, root).select("doc_id", "text")
     return repeated_lines.without_repeated_lines(docs)
+
+
+def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as a training text for each of its speakers, with the spans to train on."""
+    return chat.perspectives(spark.read.parquet(f"{root.rstrip('/')}/conversations.parquet"))
