@@ -11,9 +11,11 @@ which subsets are listed is the one that gives the fewest keys for the sizes
 that occur.
 
 Sets that share a key are compared exactly. Within a list each set is compared
-with one other first. Only sets that this leaves in different components are
-compared with each other, so a large group of near copies costs about one
-comparison for each member, and still no link is lost.
+with one other first, which joins most copies of a text at one comparison
+each. Sets that share a key and are still in different components are then
+compared in blocks: one matrix product gives the intersections of all sets of
+two blocks, and only links that join components come out. No link is lost, and
+no table of pairs grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ WORD_VALUES[65:91] = WORD_VALUES[97:123]
 WORD_VALUES[WHITE] = 0
 MAX_LISTED_SIZE = 40
 ODD = np.uint64(0x9FB21C651E98DF25)
+BLOCK_SETS = 256
+BLOCK_MEMBERS = 1 << 20
+COLUMNS_AT_ONCE = 8192
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,6 +189,97 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter((100 + percent) * shared >= percent * (F.size("x") + F.size("y"))).select("a", "b"))
 
 
+def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The sizes of the intersections of every set on the left with every set on the right."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    found = np.zeros((len(left), len(right)), np.float64)
+    sides = []
+    for sets in (left, right):
+        members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        column = np.minimum(np.searchsorted(both, members), max(0, len(both) - 1))
+        shared = both[column] == members if len(both) else np.zeros(len(members), bool)
+        order = np.argsort(column[shared], kind="stable")
+        sides.append((column[shared][order], owner[shared][order]))
+    for first in range(0, len(both), COLUMNS_AT_ONCE):
+        tiles = []
+        for (column, owner), sets in zip(sides, (left, right), strict=True):
+            part = slice(*np.searchsorted(column, [first, first + COLUMNS_AT_ONCE]))
+            tiles.append(np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32))
+            tiles[-1][owner[part], column[part] - first] = 1
+        found += tiles[0] @ tiles[1].T
+    return found.astype(np.int64)
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links (row, column) that connect all that ``linked`` connects, fewer than there are rows and columns."""
+    free_rows, free_columns, links = np.ones(len(linked), bool), np.ones(linked.shape[1], bool), []
+    for start in np.flatnonzero(linked.any(axis=1)):
+        waiting = [start] if free_rows[start] else []
+        free_rows[start] = False
+        while waiting:
+            row = waiting.pop()
+            for column in np.flatnonzero(linked[row] & free_columns):
+                free_columns[column] = False
+                rows = np.flatnonzero(linked[:, column] & free_rows)
+                free_rows[rows] = False
+                waiting.extend(rows)
+                links.extend([(row, column), *((r, column) for r in rows)])
+    return links
+
+
+def links_between_parts(lists: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join sets of one inverted list which ``parts`` leaves in different components.
+
+    ``lists`` has a row for each ``key`` and member ``a``, with ``b`` the same member for a whole key.
+    """
+    placed = lists.join(parts.select(F.col("node").alias("a"), "component"), "a", "left").select(
+        "key", "a", "b", F.coalesce("component", "a").alias("part"))
+    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    placed = saved(placed.join(mixed.select("key"), "key"), "mixed-lists")
+    # Sets that any chain of such lists connects form a family; all pairs left to compare are inside families.
+    families = components(placed.select("a", "b")).select(F.col("node").alias("a"), F.col("component").alias("family"))
+    members = (placed.select("a", "part").distinct().join(families, "a", "left")
+               .select("a", "part", F.coalesce("family", "a").alias("family"))
+               .join(sets.select(F.col("id").alias("a"), "grams"), "a"))
+    # Members of a family's largest part are linked already and only compared with the others.
+    by_part = members.groupBy("family", "part").agg(F.count("*").alias("n"))
+    largest = by_part.groupBy("family").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    pooled = members.join(largest, "family").withColumn("apart", F.col("part") != F.col("largest"))
+    blocks_of = pooled.groupBy("family", "apart").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_MEMBERS)).alias("blocks"))
+
+    def stack(table: pa.Table) -> pa.Table:
+        return pa.table({**{name: table[name][:1] for name in ("family", "apart", "block")},
+                         "ids": [table["a"].to_pylist()], "sets": [table["grams"].to_pylist()]}, schema=pa.schema([
+                             ("family", pa.int64()), ("apart", pa.bool_()), ("block", pa.int64()),
+                             ("ids", pa.list_(pa.int64())), ("sets", pa.list_(pa.list_(pa.int64())))]))
+
+    blocks = saved(pooled.join(blocks_of, ["family", "apart"])
+                   .select("family", "apart", F.pmod(F.xxhash64("a"), "blocks").alias("block"), "a", "grams")
+                   .groupBy("family", "apart", "block").applyInArrow(
+                       stack, "family long, apart boolean, block long, ids array<long>, sets array<array<long>>"),
+                   "set-blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                sides = []
+                for ids, own in (("ids", "sets"), ("other_ids", "other_sets")):
+                    rows = batch.column(own)[i].values
+                    sides.append((batch.column(ids)[i].values.to_numpy(), [row.values.to_numpy() for row in rows]))
+                (ids, left), (other_ids, right) = sides
+                sizes = np.add.outer([len(x) for x in left], [len(x) for x in right])
+                linked = (100 + percent) * intersections(left, right) >= percent * sizes
+                links = np.array(spanning_links(linked & (ids[:, None] != other_ids)), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[links[:, 0]]), pa.array(other_ids[links[:, 1]])], names=["a", "b"])
+
+    others = blocks.select("family", F.col("apart").alias("other_apart"), F.col("block").alias("other_block"),
+                           F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets"))
+    tiles = blocks.filter("apart").join(others, "family").filter("NOT other_apart OR other_block >= block")
+    return tiles.select("ids", "sets", "other_ids", "other_sets").mapInArrow(compare, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                       id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's group of similar texts: ``id_column``, ``n_shingles``, ``component_id``.
@@ -246,14 +342,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     sets = saved(ids.join(compared, "id", "left_semi").mapInArrow(sets_of, "id long, grams array<long>"), "sets")
     links = similar_pairs(pairs, sets, percent)
     found = components(links)
-    # Members of a list that are still apart are compared with each other.
-    placed = (lists.select("key", "a").distinct().join(found.withColumnRenamed("node", "a"), "a", "left")
-              .select("key", "a", F.coalesce("component", "a").alias("part")))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    placed = saved(placed.join(mixed.select("key"), "key"), "mixed-lists")
-    others = placed.select("key", F.col("a").alias("b"), F.col("part").alias("other"))
-    apart = placed.join(others, "key").filter("part < other").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    more = similar_pairs(apart, sets, percent)
+    more = links_between_parts(lists, found, sets, percent)
     joined = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return (measured.join(copies, "id", "left")
             .join(joined.withColumnRenamed("node", "first"), "first", "left")
