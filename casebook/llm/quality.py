@@ -92,22 +92,27 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, lost_shar
         id_column: str = "doc_id") -> QualityModel:
     """Learn the two n-gram models and the least weight of a target-like document.
 
-    The raw model counts all of ``docs``. The target model and the least
-    weight come from about ``sample_rows`` labelled documents: target
-    documents have ``quality`` 1. The least weight separates the two labels
-    best, but is never above what ``lost_share`` of the target documents fall
-    short of. Without target documents every document weighs 0 and counts.
+    The raw model counts all of ``docs``. The rest comes from about
+    ``sample_rows`` labelled documents, of which target documents have
+    ``quality`` 1: half of them make the target model, and the other half,
+    which it has not seen, gives the least weight. That weight separates the
+    two labels best, but is never above what ``lost_share`` of the target
+    documents fall short of. Without target documents in a half every document
+    counts as target-like.
     """
     known = (sampled(labels.filter(F.col("quality").isNotNull()), sample_rows, id_column)
-             .groupBy(id_column).agg(F.min("quality").alias("is_target")))
+             .groupBy(id_column).agg(F.min("quality").alias("is_target"))
+             .withColumn("half", F.pmod(F.xxhash64(F.lit("half"), F.col(id_column)), F.lit(2))))
     # The sample is bounded by sample_rows, so it can go to every executor.
     marked = docs.select(id_column, "text").join(F.broadcast(known), id_column)
-    raw, target = ngram_counts(docs), ngram_counts(marked.filter("is_target = 1"))
+    raw, target = ngram_counts(docs), ngram_counts(marked.filter("is_target = 1 AND half = 0"))
     if not target.sum():
-        return QualityModel(np.zeros(BUCKETS), 0.0)
+        return QualityModel(np.zeros(BUCKETS), -np.inf)
     log_ratio = np.log((target + 0.5) / (target.sum() + 0.5 * BUCKETS)) - np.log((raw + 0.5) / (raw.sum() + 0.5 * BUCKETS))
-    rows = weigh(marked, log_ratio).select("is_target", "log_weight").collect()
-    weight, good = np.array([r["log_weight"] for r in rows]), np.array([r["is_target"] == 1 for r in rows])
+    rows = weigh(marked.filter("half = 1"), log_ratio).select("is_target", "log_weight").collect()
+    weight, good = np.array([r["log_weight"] for r in rows]), np.array([r["is_target"] == 1 for r in rows], bool)
+    if not good.any():
+        return QualityModel(log_ratio, -np.inf)
     order = np.argsort(weight)
     # Cutting below place i loses the good documents before it and keeps the others from it on.
     lost = np.append(0, np.cumsum(good[order])) / good.sum()
