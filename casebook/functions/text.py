@@ -29,8 +29,8 @@ def id_list_pieces(c: Column | str) -> Column:
 
 
 def pieces_are_ints(pieces: Column) -> Column:
-    """True when every piece of a string array is an integer literal."""
-    return F.forall(pieces, lambda p: p.rlike(r"^[+-]?[0-9]{1,9}$"))
+    """True when every piece of a string array is an integer that fits an int."""
+    return F.forall(pieces, lambda p: p.rlike(r"^[+-]?[0-9]+$") & p.try_cast("int").isNotNull())
 
 
 def pieces_to_ints(pieces: Column) -> Column:

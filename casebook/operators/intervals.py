@@ -1,8 +1,7 @@
 """Attributing timestamped rows to the intervals (campaigns, periods) holding them.
 
-Spark has no interval join. With a small interval table (checked estimate) it
-is broadcast and matched with a nested-loop join that never shuffles the
-facts. With many, each interval is expanded to the calendar days it covers
+Spark has no interval join. A handful of intervals is counted, broadcast and
+matched with a nested-loop join that never shuffles the facts. With more, each interval is expanded to the calendar days it covers
 and the facts equi-join on their day, so the work stays linear.
 """
 
@@ -11,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.dimensions import fits_broadcast
-
-# Above this estimated size of the interval table, use the day-bucket equi-join
-# (a nested-loop join compares every fact with every interval).
-NESTED_LOOP_MAX_BYTES = 1024 * 1024
+# With more intervals, use the day-bucket equi-join: a nested-loop join compares
+# every fact with every interval. Both give the same rows.
+NESTED_LOOP_MAX_INTERVALS = 100
 
 
 def attach_intervals(facts: DataFrame, ts_col: str, intervals: DataFrame,
@@ -28,7 +25,7 @@ def attach_intervals(facts: DataFrame, ts_col: str, intervals: DataFrame,
     """
     ts, start, end = F.col(ts_col), F.col(start_col), F.col(end_col)
     inside = (start < ts) & (ts < end) if strict else (start <= ts) & (ts <= end)
-    if fits_broadcast(intervals, NESTED_LOOP_MAX_BYTES):
+    if intervals.limit(NESTED_LOOP_MAX_INTERVALS + 1).count() <= NESTED_LOOP_MAX_INTERVALS:
         return facts.join(F.broadcast(intervals), inside, "inner")
     first, last = F.to_date(start), F.to_date(end)
     days = intervals.withColumn(

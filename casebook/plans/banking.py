@@ -288,7 +288,7 @@ def merged_stays(nodes: DataFrame) -> DataFrame:
     Gaps-and-islands: a new stay starts where the node differs from the
     previous stint's; a running count of starts numbers the stays.
     """
-    w = Window.partitionBy("customer_id").orderBy("start_date")
+    w = Window.partitionBy("customer_id").orderBy("start_date", "end_date")
     prev_region = F.lag("region_id").over(w)
     prev_node = F.lag("node_id").over(w)
     starts = nodes.withColumn(
@@ -297,12 +297,12 @@ def merged_stays(nodes: DataFrame) -> DataFrame:
     numbered = starts.withColumn(
         "stay", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return numbered.groupBy("customer_id", "stay", "region_id", "node_id").agg(
-        F.min("start_date").alias("start_date"), F.max_by("end_date", "start_date").alias("end_date"))
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
 
 
 def bank_stint_days_merged(spark: SparkSession, root: str) -> DataFrame:
     """Count and mean length of closed stays after merging same-node runs."""
-    stays = merged_stays(_nodes(spark, root).dropDuplicates(["customer_id", "start_date"]))
+    stays = merged_stays(_nodes(spark, root))
     closed = stays.filter(F.col("end_date") != F.lit(OPEN_END)).withColumn(
         "days", F.datediff("end_date", "start_date"))
     agg = closed.agg(F.count("*").alias("stays"), F.sum("days").alias("__s"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.rounding import pct_half_up
+from casebook.functions.rounding import pct_half_up, ratio_half_up
 from casebook.operators.dimensions import checked_broadcast
 from casebook.operators.intervals import attach_intervals
 from casebook.operators.ranking import rank_within, rows_at_extreme
@@ -264,6 +264,24 @@ def click_monthly_visits(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("visit_id").alias("visits"))
 
 
+def click_users(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct registered users."""
+    return read_table(spark, root, "users").agg(F.count_distinct("user_id").alias("users"))
+
+
+def click_cookies_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Users with events, and how many cookies with events they have on average.
+
+    Cookies that belong to no user, such as a crawler's, don't count. Events
+    are reduced to their cookies first, so a very active cookie is one row.
+    """
+    active = read_table(spark, root, "site_events").select("cookie_id").distinct()
+    owned = read_table(spark, root, "users").select("user_id", "cookie_id").distinct().join(active, "cookie_id")
+    totals = owned.groupBy("user_id").agg(F.count("*").alias("cookies")).agg(
+        F.count("*").alias("users"), F.sum("cookies").alias("__c"))
+    return totals.select("users", ratio_half_up(F.col("__c"), F.col("users")).alias("avg_cookies"))
+
+
 def click_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events per event type, with the type's display name."""
     per = _events(spark, root).groupBy("event_type").agg(F.count("*").alias("events"))

@@ -25,7 +25,7 @@ from casebook.sources.tables import read_table
 MONEY = "decimal(18,2)"
 DISTANCE_RE = r"^([0-9]+(\.[0-9]+)?)\s*(km)?$"
 DURATION_RE = r"^([0-9]+)\s*(mins?|minutes?|minute\(s\))?$"
-PICKUP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+PICKUP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Standard recipes: pizza id -> topping ids.
 RECIPES = {1: [1, 2, 3, 4, 5, 6, 8, 10], 2: [4, 6, 7, 9, 11, 12]}
@@ -106,9 +106,12 @@ def parse_runs(raw: DataFrame) -> DataFrame:
     pickup_txt = blank_to_null("pickup_time")
     dist_txt = F.lower(blank_to_null("distance"))
     dur_txt = F.lower(blank_to_null("duration"))
-    pickup = F.try_to_timestamp(pickup_txt, F.lit(PICKUP_FORMAT)).cast("timestamp_ntz")
-    dist_ok = dist_txt.isNull() | dist_txt.rlike(DISTANCE_RE)
-    dur_ok = dur_txt.isNull() | dur_txt.rlike(DURATION_RE)
+    # a cast to a timestamp without zone never passes through the session's zone
+    pickup = F.when(pickup_txt.rlike(PICKUP_RE), pickup_txt.try_cast("timestamp_ntz"))
+    distance = F.regexp_extract(dist_txt, DISTANCE_RE, 1).try_cast(MONEY)
+    duration = F.regexp_extract(dur_txt, DURATION_RE, 1).try_cast("int")
+    dist_ok = dist_txt.isNull() | distance.isNotNull()
+    dur_ok = dur_txt.isNull() | duration.isNotNull()
     # one shuffle by order: its distinct versions (exact repeats collapse)
     others = [c for c in raw.columns if c != "order_id"]
     versions = raw.groupBy("order_id").agg(F.collect_set(F.struct(*others)).alias("__v"))
@@ -118,8 +121,8 @@ def parse_runs(raw: DataFrame) -> DataFrame:
     typed = distinct.select(
         "order_id", "runner_id",
         pickup.alias("pickup_time"),
-        F.regexp_extract(dist_txt, DISTANCE_RE, 1).try_cast(MONEY).alias("distance_km"),
-        F.regexp_extract(dur_txt, DURATION_RE, 1).try_cast("int").alias("duration_min"),
+        distance.alias("distance_km"),
+        duration.alias("duration_min"),
         blank_to_null("cancellation").alias("cancellation"),
         "__versions",
         F.when(pickup_txt.isNotNull() & pickup.isNull(), F.lit("unparsable pickup_time"))
@@ -376,15 +379,10 @@ def delivery_net_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_weekly_signups(spark: SparkSession, root: str,
                             anchor: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
-    """Runners by the 7-day week (counted from ``anchor``) of their first pickup.
-
-    The run table carries no registration date, so a runner's first recorded
-    pickup stands in for signing up.
-    """
-    firsts = clean_runs(spark, root).filter(F.col("pickup_time").isNotNull()).groupBy(
-        "runner_id").agg(F.to_date(F.min("pickup_time")).alias("first_day"))
-    week = F.date_add(F.lit(anchor), (F.floor(F.datediff("first_day", F.lit(anchor)) / 7) * 7).cast("int"))
-    return firsts.groupBy(week.alias("week_start")).agg(F.count("*").alias("runners"))
+    """Runners by the 7-day week (counted from ``anchor``) in which they registered."""
+    signed = read_table(spark, root, "runners").filter(F.col("registration_date").isNotNull())
+    week = F.date_add(F.lit(anchor), (F.floor(F.datediff("registration_date", F.lit(anchor)) / 7) * 7).cast("int"))
+    return signed.groupBy(week.alias("week_start")).agg(F.count_distinct("runner_id").alias("runners"))
 
 
 # ---------------------------------------------------------------- recipes
@@ -397,10 +395,35 @@ def _recipe_of(pizza: Column) -> Column:
     return expr
 
 
+def recipe_toppings(menu: DataFrame) -> DataFrame:
+    """One row per pizza and topping, from the recipe texts of a menu.
+
+    Blank and unreadable pieces are skipped and repeats count once. A topping
+    that the menu does not list has a null name.
+    """
+    names = menu.filter("item_type = 'topping'").select(
+        F.col("item_id").alias("topping_id"), F.col("item_name").alias("topping_name"))
+    ids = F.explode(F.transform(id_list_pieces("toppings"), lambda p: p.try_cast("bigint")))
+    recipes = menu.filter("item_type = 'pizza'").select(
+        F.col("item_id").alias("pizza_id"), F.col("item_name").alias("pizza_name"), ids.alias("topping_id"))
+    return recipes.filter(F.col("topping_id").isNotNull()).distinct().join(names, "topping_id", "left").select(
+        "pizza_id", "pizza_name", "topping_id", "topping_name")
+
+
 def recipe_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (pizza, topping) of the standard recipes of pizzas that were ordered."""
-    ordered = read_table(spark, root, "pizza_orders").select("pizza_id").distinct()
-    return ordered.select("pizza_id", F.explode(_recipe_of(F.col("pizza_id"))).alias("topping_id"))
+    """The menu's recipe texts as one row per pizza and topping."""
+    return recipe_toppings(read_table(spark, root, "pizza_menu"))
+
+
+def recipe_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    """Each pizza's known toppings by name, in one alphabetical list, and how often the pizza was ordered."""
+    named = recipe_toppings(read_table(spark, root, "pizza_menu")).filter(F.col("topping_name").isNotNull())
+    lists = named.groupBy("pizza_id", "pizza_name").agg(
+        F.array_join(F.sort_array(F.collect_list("topping_name")), ", ").alias("ingredients"))
+    orders = read_table(spark, root, "pizza_orders").groupBy(F.col("pizza_id").cast("long").alias("pizza_id")).agg(
+        F.count("*").alias("ordered"))
+    return lists.join(orders, "pizza_id", "left").select(
+        "pizza_id", "pizza_name", "ingredients", F.coalesce("ordered", F.lit(0)).alias("ordered"))
 
 
 def recipe_modifier_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ def parse_panel(raw: DataFrame) -> DataFrame:
     """Distinct raw rows typed, with a reject reason (null when usable)."""
     month = month_year_start("month_year")
     iid_txt = F.trim(F.col("interest_id"))
-    iid = F.when(iid_txt.rlike(r"^[0-9]{1,18}$"), iid_txt.cast("long"))
+    iid = F.when(iid_txt.rlike(r"^[0-9]+$"), iid_txt.try_cast("long"))
     reason = (F.when(F.col("month_year").isNull(), F.lit("missing month"))
               .when(month.isNull(), F.lit("unparsable month"))
               .when(F.col("interest_id").isNull(), F.lit("missing interest"))
@@ -188,7 +188,7 @@ def interest_composition_extremes(spark: SparkSession, root: str, n: int = 10) -
         F.max_by("month_start", F.struct(F.col("composition"),
                                          -F.datediff("month_start", epoch))).alias("month_start"))
     top = rank_within(per, [F.col("max_composition").desc()], n, rank_col="__t")
-    bottom = rank_within(per, [F.col("max_composition").asc()], n, rank_col="__b")
+    bottom = rank_within(per, [F.col("max_composition").asc_nulls_last()], n, rank_col="__b")
     both = (top.select("interest_id", "month_start", "max_composition", F.lit(1).alias("__t"))
             .join(bottom.select("interest_id", "month_start", "max_composition",
                                 F.lit(1).alias("__b")),
@@ -203,7 +203,7 @@ def interest_lowest_ranking(spark: SparkSession, root: str, n: int = 5) -> DataF
     p = _established(panel(spark, root))
     per = p.groupBy("interest_id").agg(F.sum("ranking").alias("__s"), F.count("ranking").alias("__n"))
     avg = per.select("interest_id", ratio_half_up(F.col("__s"), F.col("__n")).alias("avg_ranking"))
-    return rank_within(avg, [F.col("avg_ranking").asc()], n).select("interest_id", "avg_ranking")
+    return rank_within(avg, [F.col("avg_ranking").asc_nulls_last()], n).select("interest_id", "avg_ranking")
 
 
 def interest_lowest_composition(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -214,7 +214,7 @@ def interest_lowest_composition(spark: SparkSession, root: str, n: int = 5) -> D
         F.sum(F.col("composition").cast("decimal(18,6)")).alias("__s"), F.count("composition").alias("__n"))
     avg = per.select("interest_id",
                      ratio_half_up(F.col("__s"), F.col("__n"), 2, scale_in=6).alias("avg_composition"))
-    return rank_within(avg, [F.col("avg_composition").asc()], n).select("interest_id", "avg_composition")
+    return rank_within(avg, [F.col("avg_composition").asc_nulls_last()], n).select("interest_id", "avg_composition")
 
 
 def _volatility(p: DataFrame) -> DataFrame:
@@ -311,3 +311,22 @@ def interest_index_rolling(spark: SparkSession, root: str,
         F.lag("leader", 2).over(w).alias("prev2_leader"),
         F.lag("max_avg", 2).over(w).alias("prev2_max"))
     return out.filter(F.col("month_start") >= F.lit(first_month))
+
+
+# ---------------------------------------------------------------- dictionary
+
+def interest_map_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Every interest of the metrics or the dictionary, with what each says of it.
+
+    ``metric_rows`` counts distinct monthly rows and ``rows_before_created``
+    those whose month began before the interest was created. Interests that
+    only one side knows have a false ``in_metrics`` or ``in_dictionary``.
+    """
+    months = panel(spark, root).groupBy("interest_id", "month_start").agg(F.count("*").alias("n"))
+    known = read_table(spark, root, "interest_map").select(
+        F.col("id").alias("interest_id"), "interest_name", "created_at", F.lit(True).alias("in_dictionary"))
+    early = F.col("month_start").cast("timestamp_ntz") < F.col("created_at")
+    return months.join(known, "interest_id", "full").groupBy("interest_id", "interest_name").agg(
+        (F.count("n") > 0).alias("in_metrics"), F.coalesce(F.max("in_dictionary"), F.lit(False)).alias("in_dictionary"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("metric_rows"),
+        F.coalesce(F.sum(F.when(early, F.col("n"))), F.lit(0)).alias("rows_before_created"))

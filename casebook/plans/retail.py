@@ -20,7 +20,7 @@ from casebook.operators.dimensions import checked_broadcast
 from casebook.operators.ranking import rows_at_extreme
 from casebook.operators.shares import share_of_total
 from casebook.sources.storage import output_path, write_and_read
-from casebook.sources.tables import is_directory, read_table
+from casebook.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
 
@@ -335,24 +335,16 @@ def retail_monthly_report(spark: SparkSession, root: str,
                           month: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
     """Write one month's report rows, replacing that month's earlier rows.
 
-    The report table is partitioned by ``report_month``; only the month's
-    partition is overwritten (dynamic partition overwrite).
+    Each month is a table of its own, so a month whose lines are gone becomes
+    empty and the other months stay as they are.
     """
     first = dt.date(month.year, month.month, 1)
     nxt = dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
     lines = _lines(spark, root).filter(
         (F.col("start_txn_time") >= F.lit(dt.datetime.combine(first, dt.time())))
         & (F.col("start_txn_time") < F.lit(dt.datetime.combine(nxt, dt.time()))))
-    rows = monthly_report_rows(lines, _products(spark, root)).withColumn(
-        "report_month", F.lit(first.isoformat()))
-    path = output_path(spark, root, "retail_monthly_report")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_month").parquet(path))
-    if not is_directory(spark, path):
-        return spark.createDataFrame([], "report string, key string, metric string, value double")
-    written = spark.read.parquet(path)
-    return (written.filter(F.col("report_month").cast("string") == F.lit(first.isoformat()))
-            .select("report", "key", "metric", "value"))
+    rows = monthly_report_rows(lines, _products(spark, root))
+    return write_and_read(spark, rows, f"{output_path(spark, root, 'retail_monthly_report')}/{first:%Y-%m}")
 
 
 # ---------------------------------------------------------------- product hierarchy

@@ -4,6 +4,6 @@ panel AS (
          CAST(trim(interest_id) AS BIGINT) AS interest_id, composition, index_value, ranking, percentile_ranking
   FROM im
   WHERE month_year IS NOT NULL AND try_strptime('01-' || trim(month_year), '%d-%m-%Y') IS NOT NULL
-    AND interest_id IS NOT NULL AND regexp_matches(trim(interest_id), '^[0-9]{1,18}$')),
+    AND interest_id IS NOT NULL AND regexp_matches(trim(interest_id), '^[0-9]+$')),
 rc AS (SELECT interest_id, count(*) AS rows, count(DISTINCT month_start) AS total_months FROM panel GROUP BY 1)
 SELECT interest_id FROM rc WHERE total_months = (SELECT count(DISTINCT month_start) FROM panel)

@@ -2,9 +2,11 @@
 
 Output goes to the shared folder the cluster names in ``spark.checkpoint.dir``
 (the same folder Spark uses to cut lineage), so every executor and a restarted
-driver see it. Writes replace the whole target through Spark's commit
-protocol: a job that dies before commit leaves the previous table in place,
-and a rerun produces the same table with no row twice.
+driver see it. A write adds a complete new version of the table in a folder
+of its own, and readers take the newest version that was completed. A job that
+dies on the way leaves the previous table as it was, and a rerun produces the
+same table with no row twice. Earlier versions stay until the owner of the
+shared folder removes them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,16 +55,28 @@ def output_path(spark: SparkSession, source_root: str, table: str) -> str:
     return f"{shared_dir(spark)}/tables/{dataset_tag(source_root)}/{table}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (whole-table overwrite)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``, if there is one."""
+    jvm = spark.sparkContext._jvm
+    table = jvm.org.apache.hadoop.fs.Path(path)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(table):
+        return None
+    found = [s.getPath() for s in fs.listStatus(table)
+             if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max((p.toString() for p in found), default=None)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str,
-                   partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a table and return the written table, lineage cut."""
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table that a job wrote to ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(version)
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return it, lineage cut."""
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version)

@@ -27,6 +27,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "campaigns": _schema(
         ("campaign_id", _I), ("products", _S), ("campaign_name", _S),
         ("start_date", _TS), ("end_date", _TS)),
+    "users": _schema(("user_id", _L), ("cookie_id", _S), ("start_date", _TS)),
     # banking
     "customer_transactions": _schema(
         ("customer_id", _L), ("txn_date", _DATE), ("txn_type", _S), ("txn_amount", _I)),
@@ -52,6 +53,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("_month", _S), ("_year", _S), ("month_year", _S), ("interest_id", _S),
         ("composition", _D), ("index_value", _D), ("ranking", _I),
         ("percentile_ranking", _D)),
+    "interest_map": _schema(
+        ("id", _L), ("interest_name", _S), ("interest_summary", _S), ("created_at", _TS), ("last_modified", _TS)),
     # pizza delivery
     "pizza_orders": _schema(
         ("order_id", _L), ("customer_id", _L), ("pizza_id", _I), ("exclusions", _S),
@@ -59,6 +62,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "runner_orders": _schema(
         ("order_id", _L), ("runner_id", _I), ("pickup_time", _S), ("distance", _S),
         ("duration", _S), ("cancellation", _S)),
+    "runners": _schema(("runner_id", _L), ("registration_date", _DATE)),
+    "pizza_menu": _schema(("item_type", _S), ("item_id", _L), ("item_name", _S), ("toppings", _S)),
     # generic order tables used by the restaurant loyalty jobs
     "orders": _schema(
         ("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _D),

@@ -23,14 +23,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.sources.storage import dataset_tag, shared_dir
 from casebook.sources.tables import is_directory
 
 SNAPSHOT_PREFIX = "version="
+ROUTE_TASKS = 8
 
 
 @dataclass
@@ -84,6 +86,11 @@ def latest_snapshot(spark: SparkSession, base: str, schema: str,
     return spark.read.schema(schema).parquet(f"{base}/snapshots/{SNAPSHOT_PREFIX}{versions[-1]}")
 
 
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Equality of all ``keys``, where null equals null."""
+    return reduce(lambda a, b: a & b, (left[k].eqNullSafe(right[k]) for k in keys))
+
+
 def process_batch(spark: SparkSession, job: IncrementalJob, base: str,
                   batch: DataFrame, batch_id: int) -> None:
     """Land, recompute and publish one micro-batch (idempotent per batch id)."""
@@ -93,22 +100,26 @@ def process_batch(spark: SparkSession, job: IncrementalJob, base: str,
         if rejected is not None:
             rejected.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
         landed_path = f"{base}/landing"
-        # one file per routing partition and batch
-        (usable.withColumn("batch_id", F.lit(batch_id)).repartition("route")
+        # a route may hold a large share of the batch, so several tasks write it
+        spread = F.pmod(F.xxhash64(*usable.columns), F.lit(ROUTE_TASKS))
+        (usable.withColumn("batch_id", F.lit(batch_id)).repartition(F.col("route"), spread)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("route", "batch_id").parquet(landed_path))
         touched = usable.select(F.col("route").cast("long").alias("route"), *job.keys).distinct()
         if is_directory(spark, landed_path):
             landed = (spark.read.parquet(landed_path).drop("batch_id")
                       .withColumn("route", F.col("route").cast("long")))
-            routes = touched.select("route").distinct()
-            mine = (landed.join(F.broadcast(routes), "route", "left_semi")
-                    .join(touched, ["route", *job.keys], "left_semi"))
+            # literal routes prune the folders that are read; there are few by design
+            routes = [r["route"] for r in touched.select("route").distinct().collect()]
+            known = F.col("route").isin([r for r in routes if r is not None])
+            landed = landed.filter(known | F.col("route").isNull() if None in routes else known)
+            mine = landed.join(touched, same_keys(landed, touched, ["route", *job.keys]), "left_semi")
             fresh = job.recompute(mine.drop("route"))
         else:
             fresh = spark.createDataFrame([], job.result_schema)
         previous = latest_snapshot(spark, base, job.result_schema, before=batch_id)
-        kept = previous.join(touched.select(*job.keys).distinct(), list(job.keys), "left_anti")
+        renewed = touched.select(*job.keys).distinct()
+        kept = previous.join(renewed, same_keys(previous, renewed, job.keys), "left_anti")
         snapshot = kept.unionByName(fresh.select(*previous.columns))
         snapshot.write.mode("overwrite").parquet(f"{base}/snapshots/{SNAPSHOT_PREFIX}{batch_id}")
     finally:

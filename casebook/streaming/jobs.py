@@ -79,7 +79,8 @@ def click_hourly_events_stream(spark: SparkSession, root: str,
     """Distinct events and visits per event-time hour and type; late rows count in their hour."""
 
     def split(batch: DataFrame):
-        hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+        # date_trunc would pass through the session's time zone
+        hour = F.expr("event_time - make_dt_interval(0, 0, minute(event_time), extract(second from event_time))")
         rows = batch.withColumn("window_start", hour)
         # land by event day: late rows re-open only their own day's hours
         route = F.datediff(F.to_date("window_start"), F.lit("1970-01-01")).cast("long")

@@ -9,6 +9,7 @@ import math
 import duckdb
 
 TABLES = (
+    "users", "interest_map", "runners", "pizza_menu",
     "site_events", "page_hierarchy", "campaigns", "customer_transactions", "customer_nodes",
     "subscriptions", "weekly_sales", "basket_lines", "product_details", "interest_metrics",
     "pizza_orders", "runner_orders", "orders", "lineitem", "part",

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from casebook.plans import banking, delivery, subscriptions, weekly
+import pytest
+
+from casebook.plans import banking, clickstream, delivery, interests, retail, subscriptions, weekly
 from casebook.plans.subscriptions import billing_schedule
 from tests.tables import write_tables
 
@@ -135,7 +137,6 @@ def test_weekly_cleaning_edge_rows(spark, tmp_path):
 def test_monthly_report_matches_the_reports_on_the_month(spark):
     from pyspark.sql import functions as F
 
-    from casebook.plans import retail
     from casebook.sources.tables import read_table
     from tests.conftest import dataset
 
@@ -155,10 +156,72 @@ def test_monthly_report_matches_the_reports_on_the_month(spark):
     assert retail.retail_monthly_report(spark, root, d(2030, 1, 1)).count() == 0
 
 
-def test_recipes_of_ordered_pizzas(spark, tmp_path):
+def test_recipes_are_read_from_the_menus_text(spark, tmp_path):
     t = ts(2021, 1, 1, 12)
-    root = write_tables(spark, str(tmp_path), {"pizza_orders": [
-        (1, 1, 2, None, None, t), (2, 1, 2, "", "", t), (3, 2, 3, None, None, t)]})
+    root = write_tables(spark, str(tmp_path), {
+        "pizza_menu": [("topping", 1, "Olives", None), ("topping", 2, "Cheese", None),
+                       ("pizza", 1, "Plain", " 2, 1,,2 , 99,x"), ("pizza", 2, "Empty", None)],
+        "pizza_orders": [(1, 1, 1, None, None, t), (2, 1, 1, "", "", t)]})
     got = sorted(tuple(r) for r in delivery.recipe_normalize(spark, root).collect())
-    # pizza 3 has no standard recipe
-    assert got == [(2, 4), (2, 6), (2, 7), (2, 9), (2, 11), (2, 12)]
+    assert got == [(1, "Plain", 1, "Olives"), (1, "Plain", 2, "Cheese"), (1, "Plain", 99, None)]
+    assert [tuple(r) for r in delivery.recipe_ingredients(spark, root).collect()] == [(1, "Plain", "Cheese, Olives", 2)]
+
+
+def test_long_ids_that_fit_their_type_are_kept(spark, tmp_path):
+    t = ts(2021, 1, 1, 12)
+    root = write_tables(spark, str(tmp_path), {
+        "pizza_orders": [(1, 1, 1, "1234567890", None, t), (2, 1, 1, "12345678901", None, t)],
+        "interest_metrics": [("7", "2018", "07-2018", "1234567890123456789", 1.0, 1.0, 1, 1.0),
+                             ("7", "2018", "07-2018", "12345678901234567890", 1.0, 1.0, 1, 1.0)]})
+    assert [r["exclusion_ids"] for r in delivery.clean_lines(spark, root).collect()] == [[1234567890]]
+    assert [r["interest_id"] for r in interests.panel(spark, root).collect()] == [1234567890123456789]
+
+
+def test_two_stints_that_start_on_one_day_both_count(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path), {"customer_nodes": [
+        (1, 1, 1, d(2020, 1, 1), d(2020, 1, 1)), (1, 1, 2, d(2020, 1, 1), d(2020, 1, 11)),
+        (1, 1, 2, d(2020, 1, 12), d(2020, 1, 21))]})
+    assert tuple(banking.bank_stint_days_merged(spark, root).first()) == (2, 10.0)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_runs_are_typed_alike_in_every_session_zone(spark, tmp_path, zone):
+    root = write_tables(spark, str(tmp_path), {"runner_orders": [
+        (1, 1, "2021-03-14 02:10:00", "5km", "10 mins", None), (2, 1, "2021-03-14 12:00:00", "5", "99999999999", None),
+        (3, 1, "2021-03-14 12:00:00", "9" * 30, "5", None), (4, 1, "soon", "5", "5", None)]})
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = delivery.clean_runs(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r["order_id"], r["pickup_time"], r["duration_min"]) for r in rows] == [(1, ts(2021, 3, 14, 2, 10), 10)]
+
+
+def test_a_month_without_lines_replaces_its_report(spark, tmp_path):
+    product = ("aaaaaa", "Jeans", 1, 1, 1, "Women", "Jeans", "Navy", 10)
+    line = ("aaaaaa", 1, 10, 0, True, "t1", ts(2021, 1, 5))
+    root = write_tables(spark, str(tmp_path), {"product_details": [product], "basket_lines": [line]})
+    assert retail.retail_monthly_report(spark, root, d(2021, 1, 1)).count() > 0
+    write_tables(spark, root, {"basket_lines": []})
+    assert retail.retail_monthly_report(spark, root, d(2021, 1, 1)).count() == 0
+
+
+def test_users_and_their_cookies(spark, tmp_path):
+    events = [("v", c, 1, 1, i, ts(2020, 1, 1)) for i, c in enumerate(["a", "a", "b", "c", "crawler"])]
+    owned = [(1, "a"), (1, "b"), (1, "b"), (2, "c"), (2, "idle"), (3, "never")]
+    root = write_tables(spark, str(tmp_path), {
+        "site_events": events, "users": [(u, c, ts(2020, 1, 1)) for u, c in owned]})
+    assert clickstream.click_users(spark, root).first()[0] == 3
+    assert tuple(clickstream.click_cookies_per_user(spark, root).first()) == (2, 1.5)
+
+
+def test_interests_against_the_dictionary(spark, tmp_path):
+    def metric(month, interest):
+        return (month[1:2], "2018", f"{month}-2018", interest, 1.0, 1.0, 1, 1.0)
+
+    root = write_tables(spark, str(tmp_path), {
+        "interest_metrics": [metric("07", "1"), metric("08", "1"), metric("08", "1"), metric("07", "2")],
+        "interest_map": [(1, "Tea", None, ts(2018, 8, 1), None), (3, "Silent", None, None, None)]})
+    rows = {r["interest_id"]: tuple(r)[1:] for r in interests.interest_map_reconcile(spark, root).collect()}
+    assert rows == {1: ("Tea", True, True, 2, 1), 2: (None, True, False, 1, 0), 3: ("Silent", False, True, 0, 0)}

@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from casebook.plans import banking, clickstream, delivery, interests, retail, subscriptions, weekly
-from casebook.sources.storage import output_path
+from casebook.sources.storage import output_path, read_latest, write_and_read
 from casebook.sources.tables import read_table
 from tests.conftest import dataset
 
@@ -32,7 +34,7 @@ def test_rows_accounted_for_and_rerun_is_idempotent(spark, job, table, quarantin
     raw = read_table(spark, root, table)
     expected = raw.distinct().count() if distinct else raw.count()
     first = job(spark, root).count()
-    rejected = spark.read.parquet(output_path(spark, root, quarantine)).count()
+    rejected = read_latest(spark, output_path(spark, root, quarantine)).count()
     assert first + rejected == expected
     assert job(spark, root).count() == first
 
@@ -42,3 +44,12 @@ def test_enriched_lines_keep_every_row(spark):
     raw = read_table(spark, root, "basket_lines").count()
     assert retail.retail_ingest_lines(spark, root).count() == raw
     assert retail.retail_ingest_lines(spark, root).count() == raw
+
+
+def test_failed_write_leaves_the_previous_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_and_read(spark, spark.range(5), path)
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("made up"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(PySparkException):
+        write_and_read(spark, broken, path)
+    assert read_latest(spark, path).count() == 5

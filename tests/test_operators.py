@@ -71,7 +71,7 @@ def test_interval_join_paths_agree(spark, monkeypatch):
     inclusive, strict = run(False), run(True)
     assert inclusive == [(1, "a"), (2, "a"), (2, "b"), (3, "b")]
     assert strict == [(3, "b")]
-    monkeypatch.setattr(intervals, "NESTED_LOOP_MAX_BYTES", -1)
+    monkeypatch.setattr(intervals, "NESTED_LOOP_MAX_INTERVALS", -1)
     assert run(False) == inclusive and run(True) == strict
 
 
