@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 from casebook.llm.textbytes import piece_hashes, pieces, safe_cuts
 
 # A slot holds the piece seen last among those whose hashes share its low bits.
-CACHE_SLOTS = 1 << 22
-MAX_CACHED_IDS = 16 << 20
+CACHE_SLOTS = 1 << 21
+MAX_CACHED_IDS = 8 << 20
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces that can run through tiktoken together: white space, then visible
 # Latin-1 characters without the "|" of special tokens.

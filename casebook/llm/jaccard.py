@@ -6,8 +6,9 @@ keys. Large sets would have too many subsets; they are looked up in inverted
 lists instead. A list is kept not for each n-gram but for each group of them:
 a set's n-grams are dealt by hash into more groups than two similar sets can
 have differences, so at least one group must be equal, and unlike single
-frequent n-grams whole groups are rarely shared by other texts. The size up to
-which subsets are listed is the one that gives the fewest keys for the sizes
+frequent n-grams whole groups are rarely shared by other texts. Groups that
+hold nothing but the corpus's most common n-grams are only used for sets that
+have little else. The size up to which subsets are listed is the one that gives the fewest keys for the sizes
 that occur.
 
 Sets that share a key are compared exactly. Within a list each set is compared
@@ -33,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.components import components
+from casebook.llm.samples import sampled
 from casebook.llm.scratch import saved
 from casebook.llm.textbytes import BYTE_VALUES, flat_texts, mix, piece_hashes, text_blocks
 
@@ -46,6 +48,10 @@ ODD = np.uint64(0x9FB21C651E98DF25)
 BLOCK_SETS = 256
 BLOCK_MEMBERS = 1 << 20
 COLUMNS_AT_ONCE = 8192
+# An n-gram is common if it is in so many of the different texts looked at. Which
+# ones count as common decides how long lists get, never which pairs are found.
+COMMON_SAMPLE = 10_000
+COMMON_TEXTS = 5
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,8 +151,10 @@ def cheapest_rules(percent: int, sizes: dict[int, int]) -> SizeRules:
     return min(options, key=lambda rules: (sum(n * rules.keys(size) for size, n in sizes.items() if size), rules.listed))
 
 
-def set_keys(grams: np.ndarray, sizes: np.ndarray, rules: SizeRules) -> tuple[np.ndarray, np.ndarray]:
-    """All keys of the given sets, and for each key the number of its set."""
+def set_keys(grams: np.ndarray, sizes: np.ndarray, rules: SizeRules,
+             common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of the given sets, and for each key the number of its set. ``common`` n-grams ascend."""
+    telling = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] != grams if len(common) else grams == grams
     starts = np.append(0, np.cumsum(sizes))
     keys, owners = [], []
     for i in np.flatnonzero((sizes > 0) & (sizes <= rules.listed)):
@@ -158,19 +166,19 @@ def set_keys(grams: np.ndarray, sizes: np.ndarray, rules: SizeRules) -> tuple[np
             owners.append(np.full(len(dropped), i))
     needs = {int(size): rules.bands(int(size)) for size in np.unique(sizes[sizes > 0])}
     for turn in (0, 1):
-        band = np.array([needs[int(s)][turn] if s and len(needs[int(s)]) > turn else -1 for s in sizes])
+        band = np.array([needs[int(s)][turn] if s and len(needs[int(s)]) > turn else -1 for s in sizes], np.int64)
         known = {int(b): (rules.groups(int(b)), rules.differences(int(b))) for b in np.unique(band[band >= 0])}
-        groups = np.array([known[int(b)][0] if b >= 0 else 0 for b in band])
-        most = np.array([known[int(b)][1] if b >= 0 else 0 for b in band])
+        groups = np.array([known[int(b)][0] if b >= 0 else 0 for b in band], np.int64)
+        most = np.array([known[int(b)][1] if b >= 0 else 0 for b in band], np.int64)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         used = groups[owner] > 0
         first, owner, own = np.cumsum(groups) - groups, owner[used], grams[used]
         place = first[owner] + (own % np.maximum(groups[owner], 1).astype(np.uint64)).astype(np.int64)
         total = np.zeros(groups.sum(), np.uint64)
         np.add.at(total, place, mix(own * ODD))
-        filled = np.bincount(place, minlength=len(total)) > 0
+        filled = np.bincount(place, telling[used], len(total)) > 0
         owner = np.repeat(np.arange(len(sizes)), groups)
-        # Empty groups count only for a set with so few others that all of those may differ.
+        # Empty and common groups count only for a set with so few others that all of those may differ.
         few = np.bincount(owner, filled, len(sizes)) <= most
         number = (np.arange(len(total)) - first[owner]).astype(np.uint64)
         label = mix(band[owner].astype(np.uint64) << np.uint64(32) | number)
@@ -244,20 +252,24 @@ def links_between_parts(lists: DataFrame, parts: DataFrame, sets: DataFrame, per
     # Members of a family's largest part are linked already and only compared with the others.
     by_part = members.groupBy("family", "part").agg(F.count("*").alias("n"))
     largest = by_part.groupBy("family").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
-    pooled = members.join(largest, "family").withColumn("apart", F.col("part") != F.col("largest"))
-    blocks_of = pooled.groupBy("family", "apart").agg(F.ceil(F.greatest(
+    # Sizes of similar sets are in the same band or in neighbours.
+    band = F.floor(F.log(F.size("grams")) / math.log(100 / percent)).alias("band")
+    pooled = members.join(largest, "family").select(
+        "family", "a", "grams", (F.col("part") != F.col("largest")).alias("apart"), band)
+    names = ["family", "apart", "band"]
+    blocks_of = pooled.groupBy(*names).agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_MEMBERS)).alias("blocks"))
 
     def stack(table: pa.Table) -> pa.Table:
-        return pa.table({**{name: table[name][:1] for name in ("family", "apart", "block")},
+        return pa.table({**{name: table[name][:1] for name in (*names, "block")},
                          "ids": [table["a"].to_pylist()], "sets": [table["grams"].to_pylist()]}, schema=pa.schema([
-                             ("family", pa.int64()), ("apart", pa.bool_()), ("block", pa.int64()),
+                             ("family", pa.int64()), ("apart", pa.bool_()), ("band", pa.int64()), ("block", pa.int64()),
                              ("ids", pa.list_(pa.int64())), ("sets", pa.list_(pa.list_(pa.int64())))]))
 
-    blocks = saved(pooled.join(blocks_of, ["family", "apart"])
-                   .select("family", "apart", F.pmod(F.xxhash64("a"), "blocks").alias("block"), "a", "grams")
-                   .groupBy("family", "apart", "block").applyInArrow(
-                       stack, "family long, apart boolean, block long, ids array<long>, sets array<array<long>>"),
+    blocks = saved(pooled.join(blocks_of, names)
+                   .select(*names, F.pmod(F.xxhash64("a"), "blocks").alias("block"), "a", "grams")
+                   .groupBy(*names, "block").applyInArrow(
+                       stack, "family long, apart boolean, band long, block long, ids array<long>, sets array<array<long>>"),
                    "set-blocks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,9 +286,12 @@ def links_between_parts(lists: DataFrame, parts: DataFrame, sets: DataFrame, per
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[links[:, 0]]), pa.array(other_ids[links[:, 1]])], names=["a", "b"])
 
-    others = blocks.select("family", F.col("apart").alias("other_apart"), F.col("block").alias("other_block"),
+    others = blocks.select("family", F.col("apart").alias("other_apart"), F.col("band").alias("other_band"),
+                           F.col("block").alias("other_block"),
                            F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets"))
-    tiles = blocks.filter("apart").join(others, "family").filter("NOT other_apart OR other_block >= block")
+    near = F.abs(F.col("band") - F.col("other_band")) <= 1
+    once = ~F.col("other_apart") | (F.struct("other_band", "other_block") >= F.struct("band", "block"))
+    tiles = blocks.filter("apart").join(others, "family").filter(near & once)
     return tiles.select("ids", "sets", "other_ids", "other_sets").mapInArrow(compare, "a long, b long")
 
 
@@ -306,6 +321,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     small = measured.filter(F.col("n") <= 2 * MAX_LISTED_SIZE).groupBy("n").count()
     rules = cheapest_rules(percent, {r["n"]: r["count"] for r in small.collect()})
 
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_blocks(batches):
+            grams, sizes = shingle_sets(rows.column("text"), words)
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(grams.view(np.int64)))], names=["id", "grams"])
+
+    frequent = (sampled(ids, COMMON_SAMPLE, "id").dropDuplicates(["text"]).mapInArrow(sets_of, "id long, grams array<long>")
+                .select(F.explode("grams").alias("gram")).groupBy("gram").count().filter(F.col("count") >= COMMON_TEXTS))
+    common = np.sort(np.array([r["gram"] for r in frequent.collect()], np.int64).view(np.uint64))
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for rows in text_blocks(batches):
@@ -314,7 +339,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
             # Of equal sets in a task one is enough: equal sets are linked without keys.
             digests = [blake2b(grams[a:b], digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             new = np.array([not (d in seen or seen.add(d)) for d in digests], bool) & (sizes > 0)
-            keys, owner = set_keys(grams[np.repeat(new, sizes)], sizes[new], rules)
+            keys, owner = set_keys(grams[np.repeat(new, sizes)], sizes[new], rules, common)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), rows.column("id").filter(pa.array(new)).take(pa.array(owner))],
                 names=["key", "id"])
@@ -332,12 +357,6 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                   "inverted-lists")
     pairs = lists.filter("a <> b").select("a", "b").distinct()
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_blocks(batches):
-            grams, sizes = shingle_sets(rows.column("text"), words)
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(grams.view(np.int64)))], names=["id", "grams"])
-
     compared = lists.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = saved(ids.join(compared, "id", "left_semi").mapInArrow(sets_of, "id long, grams array<long>"), "sets")
     links = similar_pairs(pairs, sets, percent)
