@@ -255,11 +255,17 @@ def billing_schedule(changes: list[tuple], cutoff: dt.date) -> list[tuple]:
     * Any other change from a paid plan (pro monthly to annual, downgrades,
       churn) takes effect on the current plan's first anniversary on or after
       the change day, so a paid period always runs out; churn then stops billing.
+    * A change that comes before an earlier one has taken effect replaces it and
+      is judged against the plan in force.
     """
     prices = {pid: (None if p is None else Decimal(p)) for pid, _, p in PLANS}
     segments: list[list] = []  # [customer, plan, effective start, basic-upgrade credit]
     for cust, plan, day in changes:
+        while segments and segments[-1][2] > day:
+            segments.pop()
         prev = segments[-1] if segments else None
+        if prev is not None and prev[1] == plan and plan in PAID_PLANS:
+            continue
         if prev is None or prev[1] not in PAID_PLANS:
             segments.append([cust, plan, day, False])
             continue
@@ -273,7 +279,7 @@ def billing_schedule(changes: list[tuple], cutoff: dt.date) -> list[tuple]:
         segments.append([cust, plan, _add_months(prev[2], k * step), False])
 
     out: list[tuple] = []
-    last_basic = None
+    basic_until = None  # end of the period that the last basic payment covers
     for i, (cust, plan, start, credit) in enumerate(segments):
         end = segments[i + 1][2] if i + 1 < len(segments) else None
         if plan not in PAID_PLANS:
@@ -285,11 +291,11 @@ def billing_schedule(changes: list[tuple], cutoff: dt.date) -> list[tuple]:
             if (end is not None and day >= end) or day > cutoff:
                 break
             amount = prices[plan]
-            if k == 0 and credit and last_basic is not None and day < _add_months(last_basic, 1):
+            if k == 0 and credit and basic_until is not None and day < basic_until:
                 amount -= prices[1]
             out.append((cust, plan, day, amount))
             if plan == 1:
-                last_basic = day
+                basic_until = _add_months(start, k + 1)
             k += 1
     return out
 

@@ -47,6 +47,21 @@ def test_full_billing_rules():
     assert got == [(2, 2, d(2020, 1, 8), Decimal("19.90")), (2, 2, d(2020, 2, 8), Decimal("19.90"))]
 
 
+def test_a_change_replaces_one_that_has_not_taken_effect():
+    # made-up changes of mind within a paid month
+    back = billing_schedule([(1, 2, d(2020, 1, 1)), (1, 1, d(2020, 1, 10)), (1, 2, d(2020, 1, 20))], d(2020, 2, 15))
+    assert back == [(1, 2, d(2020, 1, 1), Decimal("19.90")), (1, 2, d(2020, 2, 1), Decimal("19.90"))]
+    annual = billing_schedule([(1, 2, d(2020, 1, 1)), (1, 1, d(2020, 1, 10)), (1, 3, d(2020, 1, 20))], d(2020, 12, 31))
+    assert annual == [(1, 2, d(2020, 1, 1), Decimal("19.90")), (1, 3, d(2020, 2, 1), Decimal("199.00"))]
+
+
+def test_upgrade_credit_lasts_until_the_paid_month_ends():
+    # made-up basic plan from a month's last day: the payment of 29 February runs to 31 March
+    got = billing_schedule([(1, 1, d(2020, 1, 31)), (1, 2, d(2020, 3, 30))], d(2020, 3, 31))
+    assert got == [(1, 1, d(2020, 1, 31), Decimal("9.90")), (1, 1, d(2020, 2, 29), Decimal("9.90")),
+                   (1, 2, d(2020, 3, 30), Decimal("10.00"))]
+
+
 def test_runs_cleaning_and_conflicts(spark, tmp_path):
     # made-up runner assignments with hand-typed units
     root = write_tables(spark, str(tmp_path), {"runner_orders": [
