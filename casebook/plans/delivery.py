@@ -470,12 +470,16 @@ def recipe_item_ingredients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recipe_ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Per topping: quantity used on delivered lines, and lines containing it (all lines)."""
+    """Per topping: quantity used on delivered lines, and lines containing it (all lines).
+
+    Equal pizzas are counted first, so each variant's ingredients are worked out once.
+    """
     runs = clean_runs(spark, root).select("order_id", "delivered")
     lines = valid_lines(spark, root).join(runs, "order_id", "left")
-    rows = lines.select(F.coalesce("delivered", F.lit(False)).alias("delivered"),
-                        F.explode(_bag_counts()).alias("b"))
+    variants = lines.groupBy(F.coalesce("delivered", F.lit(False)).alias("delivered"),
+                             "pizza_id", "exclusion_ids", "extra_ids").agg(F.count("*").alias("lines"))
+    rows = variants.select("delivered", "lines", F.explode(_bag_counts()).alias("b"))
     return rows.groupBy(F.col("b.topping_id").alias("topping_id")).agg(
-        F.coalesce(F.sum(F.when(F.col("delivered"), F.col("b.quantity"))), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("delivered"), F.col("b.quantity") * F.col("lines"))), F.lit(0))
         .cast("long").alias("delivered_quantity"),
-        F.count("*").alias("lines_containing"))
+        F.sum("lines").alias("lines_containing"))

@@ -64,17 +64,6 @@ SCHEMAS: dict[str, T.StructType] = {
         ("duration", _S), ("cancellation", _S)),
     "runners": _schema(("runner_id", _L), ("registration_date", _DATE)),
     "pizza_menu": _schema(("item_type", _S), ("item_id", _L), ("item_name", _S), ("toppings", _S)),
-    # generic order tables used by the restaurant loyalty jobs
-    "orders": _schema(
-        ("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _D),
-        ("o_orderdate", _TS), ("o_orderpriority", _S)),
-    "lineitem": _schema(
-        ("l_orderkey", _L), ("l_partkey", _L), ("l_suppkey", _L), ("l_linenumber", _I),
-        ("l_quantity", _D), ("l_extendedprice", _D), ("l_discount", _D), ("l_tax", _D),
-        ("l_returnflag", _S), ("l_linestatus", _S), ("l_shipdate", _TS)),
-    "part": _schema(
-        ("p_partkey", _L), ("p_name", _S), ("p_brand", _S), ("p_type", _S), ("p_size", _I),
-        ("p_retailprice", _D)),
 }
 
 
