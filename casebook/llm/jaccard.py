@@ -286,12 +286,20 @@ def links_between_parts(lists: DataFrame, parts: DataFrame, sets: DataFrame, per
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[links[:, 0]]), pa.array(other_ids[links[:, 1]])], names=["a", "b"])
 
-    others = blocks.select("family", F.col("apart").alias("other_apart"), F.col("band").alias("other_band"),
-                           F.col("block").alias("other_block"),
-                           F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets"))
+    # Pairs of blocks are found by their numbers alone. The sets are joined to them block by
+    # block, so that a large family is spread over as many tasks as it has blocks.
+    label = F.struct(*names, "block")
+    numbers = blocks.select(*names, "block")
+    others = numbers.select("family", *(F.col(name).alias(f"other_{name}") for name in ("apart", "band", "block")))
     near = F.abs(F.col("band") - F.col("other_band")) <= 1
     once = ~F.col("other_apart") | (F.struct("other_band", "other_block") >= F.struct("band", "block"))
-    tiles = blocks.filter("apart").join(others, "family").filter(near & once)
+    other = F.struct("family", F.col("other_apart").alias("apart"), F.col("other_band").alias("band"),
+                     F.col("other_block").alias("block"))
+    pairs = numbers.filter("apart").join(others, "family").filter(near & once).select(
+        label.alias("left"), other.alias("right"))
+    tiles = (pairs.join(blocks.select(label.alias("left"), "ids", "sets"), "left")
+             .join(blocks.select(label.alias("right"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets")),
+                   "right"))
     return tiles.select("ids", "sets", "other_ids", "other_sets").mapInArrow(compare, "a long, b long")
 
 
