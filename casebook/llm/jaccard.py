@@ -355,7 +355,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     # Equal sets: every document is linked to the smallest with the same set.
     same = ["n", "digest_1", "digest_2"]
     firsts = measured.filter("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("first"))
-    copies = saved(measured.filter("n > 0 AND id IS NOT NULL").join(firsts, same).select("id", "first").distinct(), "copies")
+    classes = saved(measured.filter("n > 0 AND id IS NOT NULL").join(firsts, same).select("id", "first").distinct(), "copies")
+    # An id with several texts stands for itself and is linked to the copies of each.
+    copies = classes.groupBy("id").agg(F.when(F.count("*") == 1, F.min("first")).otherwise(F.col("id")).alias("first"))
+    several = classes.join(copies.withColumnRenamed("first", "own"), "id").filter("first <> own")
     of_key = Window.partitionBy("key")
     lists = (ids.filter("id IS NOT NULL").mapInArrow(index, "key long, id long")
              .withColumn("pivot", F.min("id").over(of_key)).withColumn("last", F.max("id").over(of_key))
@@ -370,7 +373,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     links = similar_pairs(pairs, sets, percent)
     found = components(links)
     more = links_between_parts(lists, found, sets, percent)
-    joined = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    joined = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
+                        .union(several.select("own", "first")))
     return (measured.join(copies, "id", "left")
             .join(joined.withColumnRenamed("node", "first"), "first", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),

@@ -72,6 +72,13 @@ def test_similar_sets_always_share_a_key(percent):
                 assert set(keys[owner == 0]) & set(keys[owner == 1])
 
 
+def test_an_id_with_two_texts_links_to_copies_of_both(spark):
+    one, two = (" ".join(f"{name}{i}" for i in range(50)) for name in "ab")
+    rows = [(1, one), (2, two), (3, one), (3, two + " end"), (4, "alone here"), (5, two)]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (2, 1), (3, 1), (3, 1), (4, 4), (5, 1)]
+
+
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(60))
     docs = documents(spark, [long, long + " end", "other text here", None, "", long]).union(documents(spark, [long]))
