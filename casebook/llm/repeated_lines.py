@@ -4,9 +4,15 @@ Every line starts a gram: the lines from it on that hold ``GRAM_WORDS`` words.
 Of the grams that start within ``WINDOW_WORDS`` words of each other the one
 with the smallest hash is a fingerprint, so every repeated run of
 ``GRAM_WORDS + WINDOW_WORDS`` words or more holds a fingerprint in each of its
-copies. A fingerprint is compared with its first occurrence only, which gives
-at most one match for each fingerprint however often a passage repeats. The
-match is extended both ways over equal lines, and the later copy is deleted.
+copies. A fingerprint is compared with its first occurrence, which gives at most
+one match for each fingerprint however often a passage repeats. The match is
+extended both ways over equal lines, and the later copy is deleted. Where the
+first occurrence goes on differently, a hash of all lines from the fingerprint
+to each further one finds the earlier copies that go on alike.
+
+A line counts as at most ``GRAM_WORDS`` words. That changes no gram, and keeps
+the fingerprints of a run and its last lines within reach of each other however
+long its lines are.
 """
 
 from __future__ import annotations
@@ -34,7 +40,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     lines = (docs.select("doc", "copy", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .withColumn("line", F.trim(F.regexp_replace("line", "[\t\r]", " "))).filter("line <> ''")
              .select("doc", "copy", "at", F.xxhash64("line").alias("line"),
-                     (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).cast("long").alias("words"))
+                     F.least(F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1, F.lit(GRAM_WORDS))
+                     .cast("long").alias("words"))
              .distinct())
     document = Window.partitionBy("doc", "copy")
     placed = lines.withColumn("start", F.sum("words").over(document.orderBy("at")) - F.col("words"))
@@ -51,6 +58,24 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             .select("doc", "copy", "found.*").dropDuplicates(["doc", "copy", "at"]))
 
 
+def compared_lines(repeated: DataFrame) -> DataFrame:
+    """The lines (``at``) around each later fingerprint (``mark``) that can be in a repeated run.
+
+    ``path`` is null for lines that go on as the fingerprint's ``first``
+    occurrence does, and for others a hash of all lines from the fingerprint on.
+    """
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("own"), F.col(f"first.{side}").alias("other"))
+                      for side in ("ahead", "behind")))
+    lines = (repeated.select("doc", "copy", F.col("at").alias("mark"), "gram", "n", F.explode(sides).alias("s"))
+             .select("doc", "copy", "mark", "gram", "n", "s.side", "s.own",
+                     F.size(equal_lines(F.col("s.own"), F.col("s.other"))).alias("same"))
+             .select("*", F.posexplode("own").alias("place", "line")))
+    path = F.xxhash64("gram", "side", F.slice(F.col("own.line"), F.lit(1), F.col("place") + 1))
+    # Of two occurrences the later has no other to go on alike with.
+    return lines.filter("place < same OR n > 2").select(
+        "doc", "copy", "mark", F.col("line.at").alias("at"), F.when(F.col("place") >= F.col("same"), path).alias("path"))
+
+
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every later copy of a repeated run of lines cut out of ``text``, and ``removed_lines``.
 
@@ -66,11 +91,15 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
                                             F.col(text).alias("text"))), "fingerprints")
     place = F.struct("doc", "copy", "at")
     firsts = (marks.groupBy("gram").agg(F.min(F.struct("doc", "copy", "at", "ahead", "behind")).alias("first"),
-                                        F.count("*").alias("n")).filter("n > 1").drop("n"))
+                                        F.count("*").alias("n")).filter("n > 1"))
     repeated = marks.join(firsts, "gram").filter(place != F.struct("first.doc", "first.copy", "first.at"))
-    run = F.concat(equal_lines(F.col("ahead"), F.col("first.ahead")), equal_lines(F.col("behind"), F.col("first.behind")))
-    cut = (repeated.select(F.col("doc").alias("_doc"), "copy", F.explode(run["at"]).alias("at"))
-           .groupBy("_doc", "copy").agg(F.collect_set("at").alias("_cut")))
+    found = saved(compared_lines(repeated), "compared-lines")
+    mark = F.struct("doc", "copy", "mark")
+    first_paths = (found.filter("path IS NOT NULL").groupBy("path").agg(F.min(mark).alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1").drop("n"))
+    alike = found.join(first_paths, "path").filter(mark != F.col("first"))
+    cut = (found.filter("path IS NULL").select("doc", "copy", "at").union(alike.select("doc", "copy", "at"))
+           .groupBy(F.col("doc").alias("_doc"), "copy").agg(F.collect_set("at").alias("_cut")))
     joined = keyed.join(cut, keyed[id_column].eqNullSafe(cut["_doc"]) & (keyed["_copy"] == cut["copy"]), "left")
     lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_cut")

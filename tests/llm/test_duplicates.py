@@ -118,6 +118,20 @@ def test_later_runs_of_lines_go(spark):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(10, 22, 93, 2), (100, 3), (4, 300, 30, 9), (39, 60, 39, 5)])
+def test_short_lines_beside_long_ones_go_with_their_run(spark, sizes):
+    text = "\n".join(line(f"l{i}_", size) for i, size in enumerate(sizes))
+    rows = without_repeated_lines(documents(spark, [text, text, "own start\n" + text + "\nown end"])).collect()
+    assert [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])] == [text, "", "own start\nown end"]
+
+
+def test_a_run_goes_whole_if_its_beginning_or_end_occurred_elsewhere(spark):
+    before, passage, after = line("b", 4), line("p", 60), line("a", 5)
+    texts = [passage, f"{before}\n{passage}\n{after}", f"{before}\n{passage}\n{after}", f"{passage}\n{after}\nown end"]
+    rows = without_repeated_lines(documents(spark, texts)).collect()
+    assert [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])] == [passage, f"{before}\n{after}", "", "own end"]
+
+
 def test_repeated_runs_against_every_earlier_run(spark):
     rng = random.Random(3)
     pool = [line(f"p{i}_", rng.randrange(5, 60)) for i in range(30)]
