@@ -385,11 +385,18 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80,
                       id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the document of smallest id in each group of similar texts.
 
-    Rows with the same id are one document, of which one row stays. Texts
-    without words are similar to nothing and stay, as do rows with a null id.
+    Rows that repeat in id and text are one document, of which one row stays;
+    different texts with the same id are documents of their own. Texts without
+    words are similar to nothing and stay, as do rows with a null id.
     """
-    groups = similar_documents(docs, words, percent, id_column, text)
-    later = groups.filter(F.col("component_id") < F.col(id_column)).select(id_column).distinct()
-    rest = docs.join(later, id_column, "left_anti").select(docs.columns)
-    return rest.filter(F.col(id_column).isNotNull()).dropDuplicates([id_column]).union(
-        rest.filter(F.col(id_column).isNull()))
+    named = docs.filter(F.col(id_column).isNotNull())
+    digest = F.xxhash64(text)
+    several = named.groupBy(id_column).agg(F.min(digest).alias("low"), F.max(digest).alias("high")).filter("low < high")
+    # Ids that tell all texts apart are used as they are, since they take less room than hashes.
+    key = F.col(id_column).cast("long") if several.isEmpty() else F.xxhash64(id_column, text)
+    keyed = named.withColumn("_key", key)
+    groups = similar_documents(keyed, words, percent, "_key", text).select("_key", "component_id")
+    firsts = (groups.join(keyed.select("_key", F.col(id_column).alias("id")).distinct(), "_key")
+              .groupBy("component_id").agg(F.min(F.struct("id", "_key")).alias("first")).select("first._key"))
+    return (keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+            .union(docs.filter(F.col(id_column).isNull())))

@@ -91,6 +91,13 @@ def test_one_document_of_each_group_stays(spark):
     assert jaccard.one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_every_group_keeps_a_text_if_ids_repeat(spark):
+    one, two = (" ".join(f"{name}{i}" for i in range(50)) for name in "ab")
+    rows = [(1, one), (2, two), (3, one), (3, two + " end"), (4, "alone here"), (4, "alone there"), (5, two), (5, two)]
+    kept = jaccard.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (2, two), (4, "alone here"), (4, "alone there")]
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
