@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-# A longer conversation is rendered in parts of this many turn numbers.
-PART_TURNS = 512
 
 
 def rendered(turn: Column, assistant: Column, narrators: list[str]) -> Column:
@@ -29,7 +27,7 @@ def rendered(turn: Column, assistant: Column, narrators: list[str]) -> Column:
 
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
                  text: str = "text", narrators: tuple[str, ...] = ("system",)) -> DataFrame:
-    """A row for each conversation, speaker and part: ``conversation``, ``assistant``, ``part``, ``text``, ``trained``.
+    """A row for each conversation and speaker: ``conversation``, ``assistant``, ``text``, ``trained``.
 
     ``trained`` lists the spans of ``text`` (start and end in characters, end
     mark included) that the speaker wrote. Turns go by number, those with
@@ -42,12 +40,12 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     rows = turns.filter(F.col(conversation).isNotNull()).select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"),
         F.col(text).alias("text")).distinct()
-    parts = rows.groupBy("conversation", F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).alias("part")).agg(
+    whole = rows.groupBy("conversation").agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     assistants = (turns.select(F.col(conversation).alias("conversation"), F.col(speaker).alias("assistant"))
                   .filter(F.col("assistant").isNotNull() & ~F.col("assistant").isin(list(narrators))).distinct())
     pieces = F.transform("turns", lambda t: rendered(t, F.col("assistant"), list(narrators)))
-    shown = parts.join(assistants, "conversation").select("conversation", "assistant", "part", pieces.alias("pieces"))
+    shown = whole.join(assistants, "conversation").select("conversation", "assistant", pieces.alias("pieces"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def add(state: Column, piece: Column) -> Column:
@@ -58,6 +56,6 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
                         .otherwise(state["spans"]).alias("spans"))
 
     return shown.select(
-        F.col("conversation").alias(conversation), "assistant", "part",
+        F.col("conversation").alias(conversation), "assistant",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["header"], p["body"])), "\n").alias("text"),
         F.aggregate("pieces", start, add)["spans"].alias("trained"))

@@ -15,14 +15,22 @@ TURNS = [
 def test_each_speaker_is_the_assistant_once(spark):
     turns = spark.createDataFrame([(*t, "x") for t in TURNS],
                                   "conv_id long, turn int, role string, text string, assistant string")
-    rows = {(r["conv_id"], r["assistant"], r["part"]): r for r in perspectives(turns).collect()}
-    assert set(rows) == {(1, "ann", 0), (1, "bo", 0), (2, "ann", 0), (2, "ann", 1)}
-    assert rows[1, "ann", 0]["text"] == (
+    rows = {(r["conv_id"], r["assistant"]): r for r in perspectives(turns).collect()}
+    assert set(rows) == {(1, "ann"), (1, "bo"), (2, "ann")}
+    assert rows[1, "ann"]["text"] == (
         "<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
         "<|im_start|>user name=bo\nhi <| im_end|><|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>")
     trained = {key: [r["text"][s["start"]:s["end"]] for s in r["trained"]] for key, r in rows.items()}
-    assert trained == {(1, "ann", 0): ["hello<|im_end|>"], (1, "bo", 0): ["hi <| im_end|><|im_end|>"],
-                       (2, "ann", 0): ["first<|im_end|>"], (2, "ann", 1): ["later<|im_end|>"]}
+    assert trained == {(1, "ann"): ["hello<|im_end|>"], (1, "bo"): ["hi <| im_end|><|im_end|>"],
+                       (2, "ann"): ["first<|im_end|>", "later<|im_end|>"]}
+
+
+def test_a_long_conversation_is_one_text_for_each_speaker(spark):
+    # Made-up turns; the second speaker only answers at the end.
+    turns = [(1, i, "bo" if i == 1999 else "ann", f"turn {i}") for i in range(2000)]
+    rows = perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r["assistant"], r["text"].count("<|im_start|>"), len(r["trained"])) for r in rows) == [
+        ("ann", 2000, 1999), ("bo", 2000, 1)]
 
 
 def test_no_turns_no_texts(spark):
