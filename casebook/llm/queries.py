@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import ann, chat, chunk_reuse, exact_search, jaccard, language, packing, quality, repeated_lines, token_files
+from casebook.llm import (
+    ann, byte_bpe, chat, chunk_reuse, exact_search, jaccard, language, packing, quality, repeated_lines, token_files)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +43,15 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of byte-level ids, and digests of the ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ids = documents(spark, root).select("doc_id", byte_bpe.encoded("text", ranks).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(byte_bpe.decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents that importance resampling keeps for their likeness to those labelled good, with their weights."""
     docs = documents(spark, root)
