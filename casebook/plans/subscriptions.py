@@ -337,3 +337,90 @@ def subs_growth(spark: SparkSession, root: str) -> DataFrame:
         "month_start", "revenue", "churns",
         ratio_half_up(F.col("revenue"), F.lag("revenue").over(w), 3, scale_in=2).alias("revenue_growth"),
         ratio_half_up(F.col("churns"), F.lag("churns").over(w), 3).alias("churn_growth"))
+
+
+# ---------------------------------------------------------------- plans held at month ends
+
+def yearly_value(plan: F.Column) -> F.Column:
+    """What a customer on a plan pays in a year; 0 on the trial, after leaving and before any plan."""
+    payments = F.when(plan == 3, 1).otherwise(12)
+    return F.coalesce(plan_price(plan) * payments, F.lit(0)).cast("decimal(18,2)")
+
+
+def _month_end_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Customers' plans at the end of the months in which they changed, and at the end of the month before.
+
+    Steps within a month leave one row, so however many changes a customer has,
+    there are at most as many rows as months.
+    """
+    known = _raw(spark, root).filter(F.col("plan_id").isin(*[p[0] for p in PLANS]))
+    ends = known.groupBy("customer_id", F.trunc("start_date", "month").alias("month_start")).agg(
+        F.max_by("plan_id", F.struct("start_date", "plan_id")).alias("plan_id"))
+    earlier = Window.partitionBy("customer_id").orderBy("month_start")
+    return ends.withColumn("previous_plan", F.lag("plan_id").over(earlier))
+
+
+def _months_until(last: F.Column) -> F.Column:
+    """The row's month and those after it through ``last``, one row each."""
+    return F.explode(F.sequence(F.col("month_start"), last, F.expr("INTERVAL 1 MONTH")))
+
+
+def subs_recurring_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bridge of yearly recurring revenue: what new, growing, shrinking and leaving customers change.
+
+    Each change of a customer's value is summed once, in its month. Opening and
+    closing values are running totals of these sums, so customers aren't
+    repeated for months in which nothing happens.
+    """
+    money = "decimal(18,2)"
+    before, after = yearly_value(F.col("previous_plan")), yearly_value(F.col("plan_id"))
+    moves = _month_end_plans(spark, root).select("month_start", before.alias("before"), after.alias("after"))
+    before, after = F.col("before"), F.col("after")
+    parts = {"new_value": F.when(before == 0, after),
+             "expansion": F.when((before > 0) & (after > before), after - before),
+             "contraction": F.when((after > 0) & (after < before), before - after),
+             "churned": F.when(after == 0, before)}
+    monthly = moves.groupBy("month_start").agg(
+        *(F.coalesce(F.sum(value), F.lit(0)).cast(money).alias(name) for name, value in parts.items()),
+        F.sum(after - before).alias("change"),
+        F.sum((after > 0).cast("long") - (before > 0).cast("long")).alias("gained"))
+    in_order = Window.orderBy("month_start")
+    totals = monthly.withColumns({
+        "closing": F.sum("change").over(in_order), "paying_customers": F.sum("gained").over(in_order),
+        "until": F.coalesce(F.add_months(F.lead("month_start").over(in_order), -1), F.col("month_start"))})
+    months = totals.select("*", _months_until(F.col("until")).alias("month"))
+
+    def in_own_month(column: str) -> F.Column:
+        return F.when(F.col("month") == F.col("month_start"), F.col(column)).otherwise(F.lit(0)).cast(money)
+
+    return months.select(
+        F.col("month").alias("month_start"), (F.col("closing") - in_own_month("change")).cast(money).alias("opening"),
+        *(in_own_month(name).alias(name) for name in parts), F.col("closing").cast(money).alias("closing"),
+        "paying_customers")
+
+
+def subs_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new customers on a paid plan at the end of that and every later month.
+
+    Customers who start and stop paying are counted by cohort and month; running
+    totals of these counts fill the whole triangle.
+    """
+    def pays(column: str) -> F.Column:
+        return F.coalesce(F.col(column).isin(*PAID_PLANS), F.lit(False)).cast("long")
+
+    joined = F.min("month_start").over(Window.partitionBy("customer_id"))
+    counts = (_month_end_plans(spark, root).withColumn("cohort_month", joined)
+              .groupBy("cohort_month", "month_start").agg(
+                  F.count("*").alias("changed"), F.sum(pays("plan_id") - pays("previous_plan")).alias("gained")))
+    in_order = Window.partitionBy("cohort_month").orderBy("month_start")
+    # A cohort's first month is the one in which all of it joined. There are few rows left, one for a cohort and month.
+    spans = counts.select(
+        "cohort_month", "month_start", F.first("changed").over(in_order).alias("cohort_customers"),
+        F.sum("gained").over(in_order).alias("paying_customers"),
+        F.coalesce(F.add_months(F.lead("month_start").over(in_order), -1),
+                   F.max("month_start").over(Window.partitionBy())).alias("until"))
+    months = spans.select("*", _months_until(F.col("until")).alias("month"))
+    return months.select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_no"),
+        "cohort_customers", "paying_customers",
+        (F.lit(100.0) * F.col("paying_customers") / F.col("cohort_customers")).alias("paying_pct"))
