@@ -75,8 +75,13 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the new version of the table at ``path`` and return it, lineage cut."""
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the new version of the table at ``path`` and return the version's folder."""
     version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(version)
-    return spark.read.schema(df.schema).parquet(version)
+    return version
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return it, lineage cut."""
+    return spark.read.schema(df.schema).parquet(write_version(df, path))

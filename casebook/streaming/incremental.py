@@ -1,152 +1,111 @@
-"""Restart-safe incremental maintenance of keyed result tables from a file stream.
-
-Each micro-batch (``foreachBatch``) does three idempotent steps, all keyed by
-the batch id Spark's checkpoint assigns, so a batch that is replayed after a
-failure rewrites exactly the same files:
-
-1. **land** the batch's usable rows into a landing table partitioned by a
-   routing column and the batch id (dynamic partition overwrite), and its
-   rejected rows into a quarantine folder for that batch;
-2. **recompute** the result rows of the keys the batch touched, from every
-   landed row of those keys (the routing partition prunes the read), so late
-   and re-delivered rows are handled exactly - duplicates are removed by the
-   recompute itself;
-3. **publish** a new snapshot version = previous snapshot without the touched
-   keys + the recomputed rows. Readers take the latest finished version.
-
-Without a table format that supports MERGE, step 3 rewrites the snapshot;
-the recompute in step 2 only touches the keys that changed. Superseded
-snapshot versions written by a run are removed when the run completes.
+"""Restart-safe maintenance of keyed result tables from a file stream.
+
+A result is kept as a log-structured table. Each micro-batch adds one *run*: its
+own rows, reduced to what the result needs of them. A batch neither reads nor
+rewrites what earlier ones left, so its cost follows its size, however long the
+stream has been going. Reading the table merges the runs.
+
+After a stream has caught up, small runs are merged into larger ones. Each run
+that is left is larger than all later ones together, so there are few, and old
+rows are rewritten only when as many new ones have come.
+
+A batch that is replayed after a failure adds a new version of the same run, of
+which readers take the newest complete one, so that no row counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from casebook.sources.storage import dataset_tag, shared_dir
-from casebook.sources.tables import is_directory
+from pyspark.sql import DataFrame, SparkSession
 
-SNAPSHOT_PREFIX = "version="
-ROUTE_TASKS = 8
+from casebook.sources.storage import dataset_tag, latest_version, shared_dir, write_version
 
 
-@dataclass
+@dataclass(frozen=True)
 class IncrementalJob:
-    """Configuration of one incrementally maintained table.
+    """One incrementally maintained table.
 
     ``version`` numbers the job's logic: a new version starts fresh state, so
-    a changed rule is never mixed with snapshots computed by the old one.
-    ``split(batch)`` returns (usable rows with an integer ``route`` column that
-    is a function of the key, rejected rows or None); ``recompute(landed)``
-    builds result rows for the keys present in ``landed`` (all landed rows of
-    those keys); ``keys`` name the result key.
+    a changed rule is never mixed with runs written by the old one.
+    ``split(batch)`` returns the batch's entries and its rejected rows (or None).
+    ``combine(entries)`` reduces entries to as few as the result needs, and gives
+    the same whether applied once or to parts first. ``result(entries)`` makes the
+    result's rows from all combined entries.
     """
 
     name: str
     version: int
-    keys: Sequence[str]
     split: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
-    recompute: Callable[[DataFrame], DataFrame]
-    result_schema: str
+    combine: Callable[[DataFrame], DataFrame]
+    result: Callable[[DataFrame], DataFrame]
 
 
 def job_dir(spark: SparkSession, source_root: str, job: IncrementalJob) -> str:
-    """Folder holding one job's checkpoint, landing, quarantine and snapshots."""
+    """Folder holding one job's checkpoint, quarantine and runs."""
     return f"{shared_dir(spark)}/streams/{dataset_tag(source_root)}/{job.name}-v{job.version}"
 
 
-def _versions(spark: SparkSession, snapshots: str) -> list[int]:
-    """Finished snapshot versions (those with a _SUCCESS marker), ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snapshots)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop filesystem of ``path``, and the path as that filesystem's object."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def live_runs(spark: SparkSession, base: str) -> list[tuple[int, int, str]]:
+    """First batch, last batch and folder of the runs that hold the table, in order of batches.
+
+    Where runs overlap, the longer one was merged from the others.
+    """
+    fs, folder = _filesystem(spark, f"{base}/runs")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    live: list[tuple[int, int, str]] = []
+    for first, last in sorted((tuple(map(int, name.split("-"))) for name in names), key=lambda run: (run[0], -run[1])):
+        if not live or first > live[-1][1]:
+            version = latest_version(spark, f"{base}/runs/{first}-{last}")
+            if version:
+                live.append((first, last, version))
+    return live
+
+
+def process_batch(spark: SparkSession, job: IncrementalJob, base: str, batch: DataFrame, batch_id: int) -> str:
+    """Add one micro-batch's run, and its rejected rows to the quarantine; returns the run's folder."""
+    entries, rejected = job.split(batch)
+    if rejected is not None:
+        write_version(rejected, f"{base}/quarantine/{batch_id}")
+    return write_version(job.combine(entries), f"{base}/runs/{batch_id}-{batch_id}")
+
+
+def merge_runs(spark: SparkSession, job: IncrementalJob, base: str) -> list[str]:
+    """Merge the latest runs until each is larger than all after it; returns the folders no longer needed."""
+    runs = live_runs(spark, base)
+    sizes = []
+    for _, _, path in runs:
+        fs, folder = _filesystem(spark, path)
+        sizes.append(fs.getContentSummary(folder).getLength())
+    start = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1:])), None)
+    if start is None:
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(out)
-
-
-def latest_snapshot(spark: SparkSession, base: str, schema: str,
-                    before: int | None = None) -> DataFrame:
-    """The newest finished snapshot (older than ``before`` when given), or an empty table."""
-    versions = [v for v in _versions(spark, f"{base}/snapshots")
-                if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{base}/snapshots/{SNAPSHOT_PREFIX}{versions[-1]}")
-
-
-def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality of all ``keys``, where null equals null."""
-    return reduce(lambda a, b: a & b, (left[k].eqNullSafe(right[k]) for k in keys))
-
-
-def process_batch(spark: SparkSession, job: IncrementalJob, base: str,
-                  batch: DataFrame, batch_id: int) -> None:
-    """Land, recompute and publish one micro-batch (idempotent per batch id)."""
-    batch = batch.persist()
-    try:
-        usable, rejected = job.split(batch)
-        if rejected is not None:
-            rejected.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
-        landed_path = f"{base}/landing"
-        # a route may hold a large share of the batch, so several tasks write it
-        spread = F.pmod(F.xxhash64(*usable.columns), F.lit(ROUTE_TASKS))
-        (usable.withColumn("batch_id", F.lit(batch_id)).repartition(F.col("route"), spread)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("route", "batch_id").parquet(landed_path))
-        touched = usable.select(F.col("route").cast("long").alias("route"), *job.keys).distinct()
-        if is_directory(spark, landed_path):
-            landed = (spark.read.parquet(landed_path).drop("batch_id")
-                      .withColumn("route", F.col("route").cast("long")))
-            # literal routes prune the folders that are read; there are few by design
-            routes = [r["route"] for r in touched.select("route").distinct().collect()]
-            known = F.col("route").isin([r for r in routes if r is not None])
-            landed = landed.filter(known | F.col("route").isNull() if None in routes else known)
-            mine = landed.join(touched, same_keys(landed, touched, ["route", *job.keys]), "left_semi")
-            fresh = job.recompute(mine.drop("route"))
-        else:
-            fresh = spark.createDataFrame([], job.result_schema)
-        previous = latest_snapshot(spark, base, job.result_schema, before=batch_id)
-        renewed = touched.select(*job.keys).distinct()
-        kept = previous.join(renewed, same_keys(previous, renewed, job.keys), "left_anti")
-        snapshot = kept.unionByName(fresh.select(*previous.columns))
-        snapshot.write.mode("overwrite").parquet(f"{base}/snapshots/{SNAPSHOT_PREFIX}{batch_id}")
-    finally:
-        batch.unpersist()
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    paths = [path for _, _, path in runs[start:]]
+    write_version(job.combine(spark.read.parquet(*paths)), f"{base}/runs/{runs[start][0]}-{runs[-1][1]}")
+    return paths
 
 
 def run_to_completion(spark: SparkSession, job: IncrementalJob, stream: DataFrame,
                       source_root: str) -> DataFrame:
-    """Process everything available in ``stream`` and return the latest snapshot.
+    """Process everything available in ``stream`` and return the result table.
 
     Progress is checkpointed under the shared folder, so a stopped run resumes
-    from the last committed batch; rerunning after completion is a no-op.
-    Snapshot versions this run wrote and then superseded are removed once
-    every batch has committed.
+    from the last committed batch; rerunning after completion adds nothing.
+    Runs that this call wrote and then merged are removed; merged runs of
+    earlier calls stay for those who still read them.
     """
     base = job_dir(spark, source_root, job)
-    written: list[int] = []
+    written: set[str] = set()
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        process_batch(spark, job, base, df, batch_id)
-        written.append(batch_id)
+        written.add(process_batch(spark, job, base, df, batch_id))
 
     query = (stream.writeStream
              .foreachBatch(batch)
@@ -154,8 +113,11 @@ def run_to_completion(spark: SparkSession, job: IncrementalJob, stream: DataFram
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    latest = _versions(spark, f"{base}/snapshots")
-    for version in sorted(set(written))[:-1]:
-        if latest and version != latest[-1]:
-            _remove(spark, f"{base}/snapshots/{SNAPSHOT_PREFIX}{version}")
-    return latest_snapshot(spark, base, job.result_schema)
+    for path in merge_runs(spark, job, base):
+        # Filesystems may add a scheme to the paths that they list.
+        if any(path.endswith(own) for own in written):
+            fs, folder = _filesystem(spark, path)
+            fs.delete(folder, True)
+    paths = [path for _, _, path in live_runs(spark, base)]
+    entries = spark.read.parquet(*paths) if paths else job.split(spark.createDataFrame([], stream.schema))[0]
+    return job.result(job.combine(entries))

@@ -63,10 +63,29 @@ def test_visit_summary_stream_matches_batch(spark, tmp_path):
     got = jobs.click_visit_summary_stream(spark, root, max_files_per_trigger=1)
     want = clickstream.click_visit_summary(spark, src)
     assert same_rows(_rows(got), _rows(want)) is None
-    # three batches ran; only the latest snapshot version is kept
-    snapshots = os.path.join(shared_dir(spark).removeprefix("file:"), "streams",
-                             dataset_tag(root), "visit_summary-v1", "snapshots")
-    assert sorted(os.listdir(snapshots)) == ["version=2"]
+
+
+def test_small_batches_leave_older_files_alone(spark, tmp_path):
+    src = dataset("sf0.001")
+    root = str(tmp_path / "data")
+    events = read_table(spark, src, "site_events").distinct()
+    table = os.path.join(root, "site_events.parquet")
+    events.filter("crc32(visit_id) % 50 > 0").repartition(4).write.parquet(table)
+    jobs.click_hourly_events_stream(spark, root, max_files_per_trigger=1)
+    runs = os.path.join(shared_dir(spark).removeprefix("file:"), "streams", dataset_tag(root), "hourly_events-v2", "runs")
+
+    def files():
+        return {os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+                for folder, _, names in os.walk(runs) for name in names if name.endswith(".parquet")}
+
+    before = files()
+    events.filter("crc32(visit_id) % 50 = 0").repartition(2).write.mode("append").parquet(table)
+    got = jobs.click_hourly_events_stream(spark, root, max_files_per_trigger=1)
+    after = files()
+    assert before.items() <= after.items()
+    added = [os.path.getsize(path) for path in after.keys() - before.keys()]
+    assert 0 < sum(added) < sum(map(os.path.getsize, before)) / 4
+    assert got.agg(F.sum("events")).first()[0] == events.count()
 
 
 def test_hourly_stream_counts_late_and_repeated_rows_once(spark, tmp_path):
@@ -96,10 +115,11 @@ def test_ledger_stream_recovers_from_a_failed_batch(spark, tmp_path, monkeypatch
     calls = {"n": 0}
 
     def failing(spark_, job, base, batch, batch_id):
-        real(spark_, job, base, batch, batch_id)
+        written = real(spark_, job, base, batch, batch_id)
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("simulated loss after the batch wrote its files")
+        return written
 
     monkeypatch.setattr(incremental, "process_batch", failing)
     with pytest.raises(Exception):
