@@ -1,9 +1,8 @@
 """Ordered per-key scans for recurrences Spark windows cannot express.
 
 Some business rules are recurrences whose next state depends non-linearly on
-the previous one (compounded interest floored at zero, billing periods that
-run out before a plan change takes effect). Spark has no window function for
-these, so the rows are hash-partitioned by key, sorted within partitions by
+the previous one, such as billing periods that run out before a plan change
+takes effect. Spark has no window function for these, so the rows are hash-partitioned by key, sorted within partitions by
 (key, order), and scanned once per partition with ``mapInPandas``. A key's
 rows may straddle Arrow batches; the scan carries the unfinished key over to
 the next batch. There is no per-key serialization round trip, unlike

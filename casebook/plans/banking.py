@@ -9,6 +9,7 @@ an end date of 9999-12-31 marks a stint still open.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from casebook.functions.rounding import pct_half_up, ratio_half_up
 from casebook.operators.ledger import (
     closing_calendar, daily_flows, daily_running_balance, monthly_closing, running_balance)
-from casebook.operators.sequential import scan_groups
 from casebook.sources.storage import output_path, write_and_read
 from casebook.sources.tables import read_table
 
@@ -206,45 +206,57 @@ def bank_allocation_options(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("realtime_option", F.lit(0)).cast("long").alias("realtime_option")))
 
 
-def compound_accruals(rows: list[tuple], rate_per_day: float) -> list[tuple]:
-    """Daily compounded interest over one customer's days, in date order.
+def interest_by_month(flows: DataFrame, last_day: F.Column, daily_rate: float) -> DataFrame:
+    """Interest that each customer's positive balance earns, in the months from the first flow through ``last_day``.
 
-    ``rows`` are (customer_id, day, flow, simple); the balance carries its
-    interest: c(d) = c(d-1) + flow(d) + max(0, c(d-1) + flow(d)) * r.
+    ``flows`` has one row per customer_id and txn_date. Between two of them a balance
+    grows by a fixed power of the rate, so a customer's days with transactions and
+    first days of months are gone through once, in order, and idle days cost nothing.
+    ``simple`` interest is never added to the balance, ``compound`` interest is daily.
     """
-    out = []
-    c = 0.0
-    for cust, day, flow, simple in rows:
-        base = c + flow
-        interest = base * rate_per_day if base > 0 else 0.0
-        c = base + interest
-        out.append((cust, day, simple, interest))
-    return out
+    def entry(day: F.Column, opens_month: bool, flow: F.Column) -> F.Column:
+        # Of one day's entries the month's opening comes first.
+        return F.struct(day.alias("day"), F.lit(not opens_month).alias("moves"), flow.cast("double").alias("flow"))
+
+    own = flows.groupBy("customer_id").agg(
+        F.trunc(F.min("txn_date"), "month").alias("first_month"),
+        F.collect_list(entry(F.col("txn_date"), False, F.col("flow"))).alias("moves")).withColumn("last_day", last_day)
+    second = F.add_months("first_month", 1)
+    months = F.when(second <= F.col("last_day"), F.sequence(second, F.col("last_day"), F.expr("INTERVAL 1 MONTH"))).otherwise(F.array())
+    openings = F.transform(months, lambda month: entry(month, True, F.lit(0)))
+    own = own.withColumn("entries", F.sort_array(F.concat("moves", openings)))
+    until = F.transform("entries", lambda e, i: F.struct(
+        e["moves"].alias("moves"), e["flow"].alias("flow"), F.datediff(
+            F.coalesce(F.get("entries", i + 1)["day"], F.date_add("last_day", 1)), e["day"]).alias("days")))
+
+    def state(plain: F.Column, grown: F.Column, simple: F.Column, compound: F.Column, done: F.Column) -> F.Column:
+        return F.struct(plain.alias("plain"), grown.alias("grown"), simple.alias("simple"),
+                        compound.alias("compound"), done.alias("done"))
+
+    def with_month(so_far: F.Column) -> F.Column:
+        return F.concat(so_far["done"], F.array(F.struct(so_far["simple"].alias("simple"), so_far["compound"].alias("compound"))))
+
+    def go_on(so_far: F.Column, e: F.Column) -> F.Column:
+        plain, grown = so_far["plain"] + e["flow"], so_far["grown"] + e["flow"]
+        simple = F.greatest(plain, F.lit(0.0)) * e["days"] * daily_rate
+        compound = F.greatest(grown, F.lit(0.0)) * F.expm1(e["days"] * math.log1p(daily_rate))
+        return state(plain, grown + compound, F.when(e["moves"], so_far["simple"]).otherwise(0.0) + simple,
+                     F.when(e["moves"], so_far["compound"]).otherwise(0.0) + compound,
+                     F.when(e["moves"], so_far["done"]).otherwise(with_month(so_far)))
+
+    zero = F.lit(0.0)
+    start = state(zero, zero, zero, zero, F.array().cast("array<struct<simple:double,compound:double>>"))
+    earned = own.select("customer_id", "first_month", F.posexplode(F.aggregate(until, start, go_on, with_month)))
+    return earned.select("customer_id", F.expr("add_months(first_month, pos)").alias("month_start"), "col.*")
 
 
 def bank_daily_interest(spark: SparkSession, root: str, rate: float = 0.06) -> DataFrame:
-    """Monthly simple and daily-compounded interest on positive balances.
-
-    Simple interest is a window job. Compounding is a recurrence floored at
-    zero, so each customer's days are scanned in order once
-    (:func:`casebook.operators.sequential.scan_groups`).
-    """
-    r = rate / 365.0
-    daily = _daily_closing(spark, root)
-    simple = daily.select(
-        "customer_id", "day", F.col("flow").cast("double").alias("flow"),
-        (F.greatest(F.col("closing"), F.lit(0)).cast("double") * F.lit(r)).alias("simple"))
-    both = scan_groups(simple, "customer_id", ["day"],
-                       lambda _, rows: compound_accruals(rows, r),
-                       "customer_id long, day date, simple double, compound double")
-    per_month = (both.withColumn("month_start", F.trunc("day", "month"))
-                 .groupBy("month_start")
-                 .agg(F.sum("simple").alias("simple_interest"),
-                      F.sum("compound").alias("compound_interest")))
-    return (_ledger_months(spark, root).join(per_month, "month_start", "left")
-            .select("month_start",
-                    F.coalesce("simple_interest", F.lit(0.0)).alias("simple_interest"),
-                    F.coalesce("compound_interest", F.lit(0.0)).alias("compound_interest")))
+    """Monthly simple and daily-compounded interest on positive balances."""
+    flows = daily_flows(_ledger(spark, root), "customer_id", "txn_date", "signed_amount")
+    earned = interest_by_month(flows, flows.agg(F.max("txn_date")).scalar(), rate / 365)
+    # The first customer's first month starts the ledger, and all customers go on to its end.
+    return earned.groupBy("month_start").agg(
+        F.sum("simple").alias("simple_interest"), F.sum("compound").alias("compound_interest"))
 
 
 # ---------------------------------------------------------------- nodes

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.rounding import pct_half_up, ratio_half_up
 from casebook.operators.dimensions import checked_broadcast
-from casebook.operators.intervals import attach_intervals
+from casebook.operators.intervals import attach_first_interval, attach_intervals
 from casebook.operators.ranking import rank_within, rows_at_extreme
 from casebook.sources.storage import output_path, write_and_read
 from casebook.sources.tables import read_table
@@ -26,6 +26,8 @@ from casebook.sources.tables import read_table
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, AD_CLICK = 1, 2, 3, 4, 5
 CHECKOUT_PAGE = "Checkout"
+# Base-2 logarithm of the number of buckets in a daily summary of users.
+SKETCH_SIZE = 14
 
 
 def event_name(code: F.Column) -> F.Column:
@@ -106,22 +108,14 @@ def visit_summary(events: DataFrame, pages: DataFrame, campaigns: DataFrame) ->
     camp = campaigns.select(
         F.col("campaign_id").alias("__cid"), F.col("campaign_name"),
         F.col("start_date").alias("__cs"), F.col("end_date").alias("__ce"))
-    with_camp = attach_campaign(per, "visit_start_time", camp)
+    with_camp = attach_first_interval(per, "visit_start_time", camp, "__cs", "__ce",
+                                      [F.col("__cs").desc(), F.col("__cid")])
     return with_camp.select(
         "visit_id", "cookie_id", "visit_start_time", "page_views", "cart_adds",
         F.coalesce("purchase", F.lit(0)).cast("int").alias("purchase"), "campaign_name",
         "impressions", "clicks", "cart_products")
 
 
-def attach_campaign(visits: DataFrame, ts_col: str, camp: DataFrame) -> DataFrame:
-    """Left-attach the winning campaign (columns __cid, campaign_name, __cs, __ce)."""
-    matched = attach_intervals(visits.select("visit_id", ts_col), ts_col, camp, "__cs", "__ce")
-    w = Window.partitionBy("visit_id").orderBy(F.col("__cs").desc(), F.col("__cid").asc())
-    best = (matched.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1)
-            .select("visit_id", "campaign_name"))
-    return visits.join(best, "visit_id", "left")
-
-
 def _visit_summary(spark: SparkSession, root: str) -> DataFrame:
     return visit_summary(_events(spark, root), _pages(spark, root), _campaigns(spark, root))
 
@@ -149,6 +143,32 @@ def click_campaign_uplift(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("purchase_rate_pct") - F.col("__base")).alias("uplift_pct"))
 
 
+def click_campaign_users(spark: SparkSession, root: str) -> DataFrame:
+    """Activity of each campaign's registered users, those who saw one of its ads apart from those who saw none.
+
+    A user with an ad in any visit counts as exposed in all of the campaign's visits.
+    Visits are summed by cookie before they meet the users, so a crawler's
+    many visits are one row when cookies are joined.
+    """
+    visits = _visit_summary(spark, root).filter(F.col("campaign_name").isNotNull())
+    sums = ("visits", "page_views", "cart_adds", "purchases")
+    by_cookie = visits.groupBy("campaign_name", "cookie_id").agg(
+        F.max(F.col("impressions") > 0).alias("exposed"), F.count("*").alias("visits"),
+        F.sum("page_views").alias("page_views"), F.sum("cart_adds").alias("cart_adds"),
+        F.sum("purchase").alias("purchases"))
+    owners = read_table(spark, root, "users").select("user_id", "cookie_id").distinct()
+    by_user = by_cookie.join(owners, "cookie_id").groupBy("campaign_name", "user_id").agg(
+        F.max("exposed").alias("exposed"), *(F.sum(c).alias(c) for c in sums))
+    groups = by_user.groupBy("campaign_name", "exposed").agg(
+        F.count("*").alias("users"), *(F.sum(c).alias(c) for c in sums),
+        F.count_if(F.col("purchases") > 0).alias("buyers"))
+    users = F.col("users")
+    return groups.select(
+        "campaign_name", "exposed", "users", "visits", (F.col("page_views") / users).alias("views_per_user"),
+        (F.col("cart_adds") / users).alias("cart_adds_per_user"),
+        (F.col("purchases") / users).alias("purchases_per_user"), (100 * F.col("buyers") / users).alias("buyer_pct"))
+
+
 # ---------------------------------------------------------------- funnels
 
 def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
@@ -264,6 +284,51 @@ def click_monthly_visits(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("visit_id").alias("visits"))
 
 
+def click_monthly_uniques(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct registered users with an event in each calendar month; cookies that belong to nobody don't count.
+
+    Events are reduced to months and cookies before the users are joined.
+    """
+    month = F.trunc(F.to_date("event_time"), "month").alias("month_start")
+    active = read_table(spark, root, "site_events").select(month, "cookie_id").distinct()
+    owners = read_table(spark, root, "users").select("user_id", "cookie_id").distinct()
+    return active.join(owners, "cookie_id").groupBy("month_start").agg(
+        F.count_distinct("user_id").alias("unique_users"))
+
+
+def daily_user_sketches(events: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per day with active users: a small summary of who they were, which merges with other days'."""
+    active = events.select(F.to_date("event_time").alias("day"), "cookie_id").distinct()
+    owners = users.select("user_id", "cookie_id").distinct()
+    return active.join(owners, "cookie_id").groupBy("day").agg(
+        F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("users"))
+
+
+def active_users(sketches: DataFrame, days: int) -> DataFrame:
+    """Estimated number of users active in the ``days`` that end with each day, from ``daily_user_sketches``.
+
+    The standard error is 0.8 percent, and small numbers are nearly exact.
+    """
+    counted_on = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later")
+    spread = sketches.select("users", "day", counted_on).select(
+        F.date_add("day", F.col("later")).alias("day"), "users")
+    return spread.groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("users"))
+
+
+def click_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Write daily summaries of the users, and estimate from them the daily, weekly and monthly active ones."""
+    sketches = write_and_read(
+        spark, daily_user_sketches(read_table(spark, root, "site_events"), read_table(spark, root, "users")),
+        output_path(spark, root, "daily_users"))
+    ends = sketches.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    out = ends.filter("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    for name, days in (("daily_users", 1), ("weekly_users", 7), ("monthly_users", 30)):
+        counts = active_users(sketches, days).withColumnRenamed("users", name)
+        out = out.join(counts, "day", "left").fillna(0.0, name)
+    return out
+
+
 def click_users(spark: SparkSession, root: str) -> DataFrame:
     """Number of distinct registered users."""
     return read_table(spark, root, "users").agg(F.count_distinct("user_id").alias("users"))

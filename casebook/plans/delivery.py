@@ -416,14 +416,9 @@ def recipe_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recipe_ingredients(spark: SparkSession, root: str) -> DataFrame:
-    """Each pizza's known toppings by name, in one alphabetical list, and how often the pizza was ordered."""
+    """The names of each pizza's known toppings, in binary order."""
     named = recipe_toppings(read_table(spark, root, "pizza_menu")).filter(F.col("topping_name").isNotNull())
-    lists = named.groupBy("pizza_id", "pizza_name").agg(
-        F.array_join(F.sort_array(F.collect_list("topping_name")), ", ").alias("ingredients"))
-    orders = read_table(spark, root, "pizza_orders").groupBy(F.col("pizza_id").cast("long").alias("pizza_id")).agg(
-        F.count("*").alias("ordered"))
-    return lists.join(orders, "pizza_id", "left").select(
-        "pizza_id", "pizza_name", "ingredients", F.coalesce("ordered", F.lit(0)).alias("ordered"))
+    return named.groupBy("pizza_id", "pizza_name").agg(F.sort_array(F.collect_list("topping_name")).alias("ingredients"))
 
 
 def recipe_modifier_counts(spark: SparkSession, root: str) -> DataFrame:

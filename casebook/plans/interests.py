@@ -330,3 +330,15 @@ def interest_map_reconcile(spark: SparkSession, root: str) -> DataFrame:
         (F.count("n") > 0).alias("in_metrics"), F.coalesce(F.max("in_dictionary"), F.lit(False)).alias("in_dictionary"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("metric_rows"),
         F.coalesce(F.sum(F.when(early, F.col("n"))), F.lit(0)).alias("rows_before_created"))
+
+
+def interest_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean monthly metrics with their interest's dictionary entry and return them.
+
+    Metrics of interests that the dictionary lacks are left out.
+    """
+    entries = read_table(spark, root, "interest_map").withColumnRenamed("id", "interest_id")
+    rows = panel(spark, root).join(entries, "interest_id").select(
+        "month_start", "interest_id", "composition", "index_value", "ranking", "percentile_ranking",
+        "interest_name", "interest_summary", "created_at", "last_modified")
+    return write_and_read(spark, rows, output_path(spark, root, "interest_enriched"))

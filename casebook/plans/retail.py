@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.rounding import pct_half_up, ratio_half_up
 from casebook.operators.baskets import top_combination
 from casebook.operators.dimensions import checked_broadcast
+from casebook.operators.quantiles import exact_quantiles
 from casebook.operators.ranking import rows_at_extreme
 from casebook.operators.shares import share_of_total
 from casebook.sources.storage import output_path, write_and_read
@@ -127,25 +128,10 @@ def retail_transaction_stats(spark: SparkSession, root: str) -> DataFrame:
     return transaction_stats(_lines(spark, root))
 
 
-def _txn_revenue_counts(lines: DataFrame) -> DataFrame:
-    """Distinct transaction revenues with how many transactions have each."""
-    per_txn = lines.groupBy("txn_id").agg(F.sum(_revenue()).alias("revenue"))
-    return per_txn.groupBy("revenue").agg(F.count("*").alias("n"))
-
-
 def retail_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    """Exact interpolated quartiles of transaction revenue.
-
-    Revenues are first reduced to (value, count) pairs, so the exact
-    percentile buffers distinct revenues, not transactions.
-    """
-    counts = _txn_revenue_counts(_lines(spark, root))
-    q = F.percentile(F.col("revenue"), [0.25, 0.5, 0.75], F.col("n"))
-    return counts.agg(q.alias("q")).select(
-        F.col("q")[0].cast("double").alias("p25"),
-        F.col("q")[1].cast("double").alias("p50"),
-        F.col("q")[2].cast("double").alias("p75"),
-    )
+    """Exact interpolated quartiles of transaction revenue."""
+    per_txn = _lines(spark, root).groupBy("txn_id").agg(F.sum(_revenue()).alias("revenue"))
+    return exact_quantiles(per_txn, "revenue", [0.25, 0.5, 0.75]).toDF("p25", "p50", "p75")
 
 
 def retail_revenue_quartiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -297,38 +283,51 @@ def retail_top_triple(spark: SparkSession, root: str) -> DataFrame:
 def monthly_report_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The retail metrics of ``lines`` as (report, key, metric, value) rows.
 
+    Lines are read once and summed by transaction and product; everything the
+    reports show is a sum of these over all, by member flag, category or product.
     Metrics whose divisor is zero (null values) are omitted; empty input
     gives no rows.
     """
-    def long_form(df: DataFrame, report: str, key, metrics: list[str]) -> DataFrame:
-        stacked = df.select(
-            F.lit(report).alias("report"), key.alias("key"),
-            F.explode(F.array(*[
-                F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                for m in metrics])).alias("kv"))
-        return stacked.select("report", "key", "kv.metric", "kv.value")
-
-    split = member_split(lines)
-    member_key = (F.when(F.col("member"), F.lit("true"))
-                  .when(~F.col("member"), F.lit("false")).otherwise(F.lit("unknown")))
-    cats = _level_totals(_product_totals(known_lines(lines, products)),
-                         "category_id", "category_name")
-    parts = [
-        long_form(high_level(lines), "retail_high_level", F.lit("all"),
-                  ["total_qty", "gross_revenue", "total_discount"]),
-        long_form(transaction_stats(lines), "retail_transaction_stats", F.lit("all"),
-                  ["transactions", "avg_unique_products", "avg_revenue", "avg_discount"]),
-        long_form(split, "retail_member_split", member_key, ["transactions", "pct"]),
-        long_form(cats, "retail_category_totals", F.col("category_name"),
-                  ["total_qty", "revenue", "discount"]),
-        long_form(penetration(lines, products), "retail_penetration",
-                  F.col("product_name"), ["penetration_pct"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    has_lines = lines.agg(F.count("*")).scalar() > 0
-    return out.filter(F.col("value").isNotNull() & has_lines)
+    items = lines.groupBy("txn_id", "prod_id").agg(
+        F.max("member").alias("member"), F.sum("qty").alias("qty"), F.sum(_revenue()).alias("revenue"),
+        F.sum(_discount_cents()).alias("cents"))
+    same_txn = Window.partitionBy("txn_id")
+    sums = ("txns", "pairs", "qty", "revenue", "cents")
+    cube = (items.withColumns({"member": F.max("member").over(same_txn),
+                               "first": F.row_number().over(same_txn.orderBy("prod_id")) == 1})
+            .groupBy("member", "prod_id").agg(
+                F.count_if("first").alias("txns"), F.count("*").alias("pairs"),
+                *(F.sum(c).alias(c) for c in sums[2:])))
+    names = products.select("product_id", "product_name", "category_id", "category_name")
+    named = cube.join(checked_broadcast(names), cube.prod_id == names.product_id, "left")
+    levels = [[], ["member"], ["category_id", "category_name"], ["product_id", "product_name"]]
+    totals = named.groupingSets(levels, *(F.col(c) for level in levels for c in level)).agg(
+        *(F.grouping(level[0]).alias(f"without_{level[0]}") for level in levels[1:]),
+        *(F.sum(c).alias(c) for c in sums))
+    by_member, by_category, by_product = (F.col(f"without_{level[0]}") == 0 for level in levels[1:])
+    overall = ~(by_member | by_category | by_product)
+    # There is one row for each member flag, category and product, and one for all.
+    totals = totals.withColumn("all_txns", F.max(F.when(overall, F.col("txns"))).over(Window.partitionBy()))
+
+    def metrics(holds: F.Column, report: str, key: F.Column, **values: F.Column) -> F.Column:
+        return F.when(holds, F.array(*(
+            F.struct(F.lit(report).alias("report"), key.alias("key"), F.lit(name).alias("metric"),
+                     value.cast("double").alias("value")) for name, value in values.items())))
+
+    txns, everything = F.col("txns"), F.lit("all")
+    member = F.when(F.col("member"), "true").when(~F.col("member"), "false").otherwise("unknown")
+    rows = F.array_compact(F.array(
+        metrics(overall, "retail_high_level", everything, total_qty=F.col("qty"), gross_revenue=F.col("revenue"),
+                total_discount=_cents_to_money(F.col("cents"))),
+        metrics(overall, "retail_transaction_stats", everything, transactions=txns,
+                avg_unique_products=ratio_half_up("pairs", txns), avg_revenue=ratio_half_up("revenue", txns),
+                avg_discount=ratio_half_up("cents", txns * 100)),
+        metrics(by_member, "retail_member_split", member, transactions=txns, pct=pct_half_up(txns, "all_txns")),
+        metrics(by_category & F.col("category_id").isNotNull(), "retail_category_totals", F.col("category_name"),
+                total_qty=F.col("qty"), revenue=F.col("revenue"), discount=_cents_to_money(F.col("cents"))),
+        metrics(by_product & F.col("product_id").isNotNull(), "retail_penetration", F.col("product_name"),
+                penetration_pct=pct_half_up("pairs", "all_txns"))))
+    return totals.select(F.inline(F.flatten(rows))).filter(F.col("value").isNotNull())
 
 
 def retail_monthly_report(spark: SparkSession, root: str,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from casebook.plans import banking, clickstream, retail
@@ -48,3 +51,19 @@ def test_daily_cookie_estimates_within_five_percent(spark):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_active_users_are_counted_for_any_period_within_five_percent(spark, name):
+    root = dataset(name)
+    got = {r.day: r[1:] for r in clickstream.click_active_users(spark, root).collect()}
+    owned = read_table(spark, root, "site_events").join(read_table(spark, root, "users").drop("start_date"), "cookie_id")
+    on_day: dict = {}
+    for r in owned.select(F.to_date("event_time").alias("day"), "user_id").distinct().collect():
+        on_day.setdefault(r.day, set()).add(r.user_id)
+    first, last = min(on_day), max(on_day)
+    assert sorted(got) == [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    for day, estimates in got.items():
+        for days, estimate in zip((1, 7, 30), estimates):
+            n = len(set().union(*(on_day.get(day - dt.timedelta(days=i), ()) for i in range(days))))
+            assert abs(estimate - n) <= 0.05 * n

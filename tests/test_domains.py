@@ -103,6 +103,20 @@ def test_lines_numbering_and_ingredient_bag(spark, tmp_path):
     assert labels[11] == "Pizza 1 - Exclude 2, 6 - Extra 1, 4"
 
 
+def test_recurring_revenue_and_cohorts_follow_the_plans_at_month_ends(spark, tmp_path):
+    # made-up customers: 1 upgrades within January, leaves in April and returns in June; 2 never pays
+    root = write_tables(spark, str(tmp_path), {"subscriptions": [
+        (1, 0, d(2020, 1, 1)), (1, 1, d(2020, 1, 8)), (1, 2, d(2020, 1, 31)), (1, 2, d(2020, 1, 31)),
+        (1, 4, d(2020, 4, 30)), (1, 3, d(2020, 6, 1)), (2, 0, d(2020, 3, 5)), (2, 9, d(2020, 9, 1))]})
+    got = [tuple(map(float, r[1:])) for r in
+           sorted(subscriptions.subs_recurring_revenue(spark, root).collect(), key=lambda r: r["month_start"])]
+    assert got == [(0, 238.8, 0, 0, 0, 238.8, 1), (238.8, 0, 0, 0, 0, 238.8, 1), (238.8, 0, 0, 0, 0, 238.8, 1),
+                   (238.8, 0, 0, 0, 238.8, 0, 0), (0, 0, 0, 0, 0, 0, 0), (0, 199, 0, 0, 0, 199, 1)]
+    cohorts = sorted(tuple(r) for r in subscriptions.subs_retention_cohorts(spark, root).collect())
+    january = [(d(2020, 1, 1), i, 1, paying, 100.0 * paying) for i, paying in enumerate([1, 1, 1, 0, 0, 1])]
+    assert cohorts == january + [(d(2020, 3, 1), i, 1, 0, 0.0) for i in range(4)]
+
+
 def test_daily_interest_matches_day_by_day_replay(spark, tmp_path):
     rows = [(1, d(2020, 1, 1), "deposit", 1000), (1, d(2020, 1, 20), "purchase", 1500),
             (1, d(2020, 2, 10), " Deposit ", 2000), (2, d(2020, 2, 1), "deposit", 300),
@@ -179,7 +193,7 @@ def test_recipes_are_read_from_the_menus_text(spark, tmp_path):
         "pizza_orders": [(1, 1, 1, None, None, t), (2, 1, 1, "", "", t)]})
     got = sorted(tuple(r) for r in delivery.recipe_normalize(spark, root).collect())
     assert got == [(1, "Plain", 1, "Olives"), (1, "Plain", 2, "Cheese"), (1, "Plain", 99, None)]
-    assert [tuple(r) for r in delivery.recipe_ingredients(spark, root).collect()] == [(1, "Plain", "Cheese, Olives", 2)]
+    assert [tuple(r) for r in delivery.recipe_ingredients(spark, root).collect()] == [(1, "Plain", ["Cheese", "Olives"])]
 
 
 def test_long_ids_that_fit_their_type_are_kept(spark, tmp_path):

@@ -7,11 +7,13 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from casebook.operators import intervals
 from casebook.operators.baskets import combination_counts, top_combination
 from casebook.operators.ledger import monthly_closing, running_balance
+from casebook.operators.quantiles import exact_quantiles
 from casebook.operators.ranking import rank_within, rows_at_extreme
 
 
@@ -55,24 +57,46 @@ def test_basket_triples_match_brute_force(spark):
     assert top == {c for c, n in want.items() if n == best}
 
 
-def test_interval_join_paths_agree(spark, monkeypatch):
-    ts = dt.datetime
-    facts = spark.createDataFrame(
-        [(1, ts(2020, 1, 1)), (2, ts(2020, 1, 15)), (3, ts(2020, 1, 20, 12)), (4, ts(2020, 3, 1))],
-        "id int, t timestamp_ntz")
-    spans = spark.createDataFrame(
-        [("a", ts(2020, 1, 1), ts(2020, 1, 15)), ("b", ts(2020, 1, 15), ts(2020, 2, 1))],
-        "name string, s timestamp_ntz, e timestamp_ntz")
-
-    def run(strict):
-        out = intervals.attach_intervals(facts, "t", spans, "s", "e", strict=strict)
-        return sorted((r.id, r.name) for r in out.collect())
-
-    inclusive, strict = run(False), run(True)
-    assert inclusive == [(1, "a"), (2, "a"), (2, "b"), (3, "b")]
-    assert strict == [(3, "b")]
-    monkeypatch.setattr(intervals, "NESTED_LOOP_MAX_INTERVALS", -1)
-    assert run(False) == inclusive and run(True) == strict
+def test_rows_find_all_intervals_around_them(spark, monkeypatch):
+    rng = random.Random(3)
+    day = dt.datetime(2019, 11, 20)
+
+    def moment():
+        # quarter days over 200 days, so many rows fall on a start or an end
+        return day + dt.timedelta(hours=6 * rng.randint(0, 800))
+
+    rows = [(i, moment()) for i in range(300)] + [(300, None)]
+    spans = [(i, moment(), moment()) for i in range(25)]  # about half of them end before they start
+    spans += [(25, day, day + dt.timedelta(days=200)), (26, rows[0][1], rows[0][1]), (27, None, day), (28, day, None)]
+    facts = spark.createDataFrame(rows, "id int, t timestamp_ntz")
+    table = spark.createDataFrame(spans, "span int, s timestamp_ntz, e timestamp_ntz")
+    whole = [(span, s, e) for span, s, e in spans if s and e]
+    closed = {(i, span) for i, t in rows for span, s, e in whole if t and s <= t <= e}
+    inner = {(i, span) for i, t in rows for span, s, e in whole if t and s < t < e}
+    first = {i: max((span for j, span in closed if i == j), default=None) for i, _ in rows}
+    for limit in (intervals.CUTS_MAX_BYTES, -1):
+        monkeypatch.setattr(intervals, "CUTS_MAX_BYTES", limit)
+        for strict, want in ((False, closed), (True, inner)):
+            got = intervals.attach_intervals(facts, "t", table, "s", "e", strict=strict).collect()
+            assert {(r.id, r.span) for r in got} == want and len(got) == len(want)
+        got = intervals.attach_first_interval(facts, "t", table, "s", "e", [F.col("span").desc()]).collect()
+        assert {r.id: r.span for r in got} == first and len(got) == len(rows)
+
+
+def test_exact_quantiles_match_the_sorted_values(spark):
+    rng = random.Random(11)
+    shares = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    for values in ([rng.choice([7, rng.randint(-50, 500)]) for _ in range(401)], [3], [5, 1], [None, None], []):
+        rows = spark.createDataFrame([(v,) for v in values + [None]], "v long")
+        known = sorted(v for v in values if v is not None)
+        want = []
+        for p in shares:
+            h = p * (len(known) - 1)
+            low, high = int(h), -int(-h // 1)
+            want.append(known[low] + (h - low) * (known[high] - known[low]) if known else None)
+        for ranges in (1, 20, 1000):
+            got = exact_quantiles(rows, "v", shares, ranges).collect()
+            assert [tuple(r) for r in got] == [pytest.approx(tuple(want))], (values[:5], ranges)
 
 
 def test_running_balance_shares_end_of_day_value(spark):
