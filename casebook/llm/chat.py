@@ -13,13 +13,24 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
+def without_marks(text: Column) -> Column:
+    """``text`` with a space in anything that would start or end a turn."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
+def shown_name(speaker: Column) -> Column:
+    """A speaker's name on one line, with line ends and backslashes written as escapes."""
+    for character, escape in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        speaker = F.replace(speaker, F.lit(character), F.lit(escape))
+    return without_marks(speaker)
+
+
 def rendered(turn: Column, assistant: Column, narrators: list[str]) -> Column:
     """A turn's header, its text with the end mark, and whether the assistant wrote it."""
-    speaker = F.coalesce(turn["speaker"], F.lit("unknown"))
+    speaker = shown_name(F.coalesce(turn["speaker"], F.lit("unknown")))
     header = (F.when(turn["speaker"].isin(narrators), speaker).when(turn["speaker"] == assistant, F.lit("assistant"))
               .otherwise(F.concat(F.lit("user name="), speaker)))
-    # A mark inside a text would start or end a turn, so it is set apart by a space.
-    text = F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
+    text = without_marks(F.coalesce(turn["text"], F.lit("")))
     return F.struct(F.concat(F.lit(TURN_START), header, F.lit("\n")).alias("header"),
                     F.concat(text, F.lit(TURN_END)).alias("body"),
                     F.coalesce(turn["speaker"] == assistant, F.lit(False)).alias("trained"))
