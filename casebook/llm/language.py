@@ -2,7 +2,7 @@
 
 Each language gives every piece of a fixed public vocabulary a probability. A
 word's probability is the sum over all ways to cut it into pieces, found by a
-forward pass; a text's is the product over its words. The piece probabilities
+forward pass over its bytes, however many; a text's is the product over its words. The piece probabilities
 are learned by expectation maximisation from labelled texts: each pass adds
 up how often a piece is expected in all segmentations of the texts.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,45 +23,54 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casebook.llm.samples import sampled
-from casebook.llm.textbytes import flat_texts, piece_hashes, safe_cuts, text_blocks
+from casebook.llm.textbytes import flat_texts, piece_hashes, text_blocks
 
-PIECE_BYTES = 8
-# Longer runs without white space are scored in parts of this size.
-WORD_BYTES = 24
-WORDS_AT_ONCE = 1 << 15
+WORDS_AT_ONCE = 1 << 14
+# Probabilities are brought back to about 1 after this many bytes, before they get too small for a float.
+BYTES_TO_RESCALE = 16
 UNKNOWN = "und"
 SMOOTHING = 0.1
 
 
 class Vocabulary:
-    """The pieces of at most ``PIECE_BYTES`` bytes of a vocabulary file, found by their bytes."""
+    """The pieces of a vocabulary file, in a tree that is gone down byte by byte."""
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
             found = {base64.b64decode(line.split()[0]) for line in f if line.strip()}
         # Every single byte is a piece, so every text can be cut into pieces.
-        found = sorted({p for p in found if len(p) <= PIECE_BYTES} | {bytes([b]) for b in range(256)})
-        self.size = len(found)
-        self._keys, self._numbers = {}, {}
-        for size in range(1, PIECE_BYTES + 1):
-            own = [(int.from_bytes(p, "big"), i) for i, p in enumerate(found) if len(p) == size]
-            self._keys[size] = np.array([k for k, _ in sorted(own)], np.uint64)
-            self._numbers[size] = np.array([i for _, i in sorted(own)], np.int32)
-
-    def matches(self, words: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For each end and piece size, the piece of each word that reaches there (``size`` if none).
-
-        ``words`` are byte columns, longest words first; only words that reach the end are covered.
+        found = sorted(found | {bytes([b]) for b in range(256)})
+        self.size, self.longest = len(found), max(map(len, found))
+        # In this order the children of all nodes follow each other as their parents do, so a node's number is its place.
+        nodes = sorted({p[:end] for p in found for end in range(len(p) + 1)}, key=lambda node: (len(node), node))
+        number = {node: i for i, node in enumerate(nodes)}
+        self._steps = np.array([number[node[:-1]] * 256 + node[-1] for node in nodes[1:]] + [len(nodes) * 256], np.int64)
+        self._pieces = np.full(len(nodes), self.size)
+        self._pieces[[number[p] for p in found]] = np.arange(self.size)
+
+    def pieces_at(self, flat: np.ndarray, places: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The pieces of ``flat`` that start at each of ``places`` and take at most ``room`` bytes.
+
+        For each number of bytes these are the places' indices and the pieces, or ``size`` for the mere start of a piece.
         """
-        for end in range(1, len(words) + 1):
-            rows = np.searchsorted(-sizes, -end, side="right")
-            key = np.zeros(rows, np.uint64)
-            for size in range(1, min(end, PIECE_BYTES) + 1):
-                key |= words[end - size, :rows].astype(np.uint64) << np.uint64(8 * (size - 1))
-                keys = self._keys[size]
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                    yield end, size, np.where(keys[at] == key, self._numbers[size][at], self.size)
+        at, node = np.arange(len(places)), np.zeros(len(places), np.int64)
+        for taken in range(self.longest):
+            if taken:
+                fits = room[at] > taken
+                at, node = at[fits], node[fits]
+            step = node * 256 + flat[places[at] + taken]
+            found = np.searchsorted(self._steps, step)
+            known = self._steps[found] == step
+            at, node = at[known], found[known] + 1
+            if not len(at):
+                return
+            yield taken + 1, at, self._pieces[node]
+
+
+@cache
+def vocabulary(path: str) -> Vocabulary:
+    """One vocabulary for each Python worker and file."""
+    return Vocabulary(path)
 
 
 @dataclass
@@ -70,83 +81,122 @@ class LanguageModel:
     pieces: np.ndarray
 
 
-def distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of all texts as byte columns, longest first, and their sizes.
+class Words(NamedTuple):
+    """Distinct words of some texts, the longest first: where each starts in ``flat``, and its size in bytes."""
 
-    Also, for each word in the texts, its number among the distinct ones and its text's number.
+    flat: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def groups(self) -> Iterator[slice]:
+        """Words that are gone through together."""
+        return (slice(at, at + WORDS_AT_ONCE) for at in range(0, len(self.sizes), WORDS_AT_ONCE))
+
+
+def distinct_words(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The distinct words of all texts and, for each word in the texts, its number among them and its text's number.
+
+    A word starts with the white space before it. No piece reaches from a visible character into white space.
     """
     flat, starts = flat_texts(pc.utf8_lower(pc.fill_null(column, "")))
-    cuts = safe_cuts(flat, starts)
-    parts = -(-np.diff(cuts) // WORD_BYTES)
-    inner = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * WORD_BYTES
-    bounds = np.append(np.repeat(cuts[:-1], parts) + inner, len(flat))
+    space = (flat == 32) | ((flat >= 9) & (flat <= 13))
+    cut = np.zeros(len(flat) + 1, bool)
+    cut[1:-1] = space[1:] & ~space[:-1]
+    cut[starts] = True
+    bounds = np.flatnonzero(cut)
     text = np.searchsorted(starts, bounds[:-1], side="right") - 1
     _, first, number = np.unique(piece_hashes(flat, bounds), return_index=True, return_inverse=True)
     sizes = np.diff(bounds)[first]
     order = np.argsort(-sizes, kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    sizes, begin = sizes[order], bounds[first[order]]
-    padded = np.append(flat, np.zeros(WORD_BYTES, np.uint8))
-    words = padded[begin + np.arange(sizes[0] if len(sizes) else 0)[:, None]]
-    return words, sizes, place[number], text
+    return Words(flat, bounds[first[order]], sizes[order]), place[number], text
 
 
-def forward(vocabulary: Vocabulary, pieces: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def forward(vocabulary: Vocabulary, pieces: np.ndarray, words: Words) -> np.ndarray:
     """Log probability of each word in each language, summed over all its segmentations."""
-    result = np.zeros((len(sizes), pieces.shape[1]))
-    for at in range(0, len(sizes), WORDS_AT_ONCE):
-        own = sizes[at:at + WORDS_AT_ONCE]
-        reached = np.zeros((own[0] + 1, len(own), pieces.shape[1]))
+    result = np.zeros((len(words.sizes), pieces.shape[1]))
+    # What has been reached is needed for the length of a piece only.
+    slots = vocabulary.longest + 1
+    for group in words.groups():
+        starts, sizes, logs = words.starts[group], words.sizes[group], result[group]
+        reached = np.zeros((slots, len(sizes), pieces.shape[1]))
         reached[0] = 1
-        for end, size, piece in vocabulary.matches(words[:own[0], at:at + WORDS_AT_ONCE], own):
-            reached[end, :len(piece)] += reached[end - size, :len(piece)] * pieces[piece]
-        result[at:at + WORDS_AT_ONCE] = np.log(reached[own, np.arange(len(own))])
+        for at in range(sizes[0] + 1):
+            here = reached[at % slots]
+            # Words before the first place go on, and those up to the second one end here.
+            left, ended = np.searchsorted(-sizes, [-at, 1 - at])
+            logs[left:ended] += np.log(here[left:ended])
+            if not left:
+                break
+            if at and at % BYTES_TO_RESCALE == 0:
+                most = reached[:, :left].max(axis=0)
+                reached[:, :left] /= most
+                logs[:left] += np.log(most)
+            for size, rows, piece in vocabulary.pieces_at(words.flat, starts[:left] + at, sizes[:left] - at):
+                reached[(at + size) % slots, rows] += here[rows] * pieces[piece]
+            here[:left] = 0
     return result
 
 
-def expected_pieces(vocabulary: Vocabulary, pieces: np.ndarray, words: np.ndarray, sizes: np.ndarray,
-                    counts: np.ndarray) -> np.ndarray:
+def expected_pieces(vocabulary: Vocabulary, pieces: np.ndarray, words: Words, counts: np.ndarray) -> np.ndarray:
     """How often each piece is expected over all segmentations of words that occur ``counts`` times."""
     expected = np.zeros(vocabulary.size + 1)
-    for at in range(0, len(sizes), WORDS_AT_ONCE):
-        own, number = sizes[at:at + WORDS_AT_ONCE], counts[at:at + WORDS_AT_ONCE]
-        found = list(vocabulary.matches(words[:own[0], at:at + WORDS_AT_ONCE], own))
-        reached = np.zeros((own[0] + 1, len(own)))
+    for group in words.groups():
+        starts, sizes, each = words.starts[group], words.sizes[group], np.arange(len(words.sizes[group]))
+        reached = np.zeros((sizes[0] + vocabulary.longest, len(sizes)))
         reached[0] = 1
-        for end, size, piece in found:
-            reached[end, :len(piece)] += reached[end - size, :len(piece)] * pieces[piece]
+        steps, scales = [], {}
+        for at in range(sizes[0]):
+            left = np.searchsorted(-sizes, -at)
+            near = slice(at, at + vocabulary.longest), slice(left)
+            if at and at % BYTES_TO_RESCALE == 0:
+                scales[at] = reached[near].max(axis=0)
+                reached[near] /= scales[at]
+            steps.append([(at + size, rows, piece) for size, rows, piece in
+                          vocabulary.pieces_at(words.flat, starts[:left] + at, sizes[:left] - at)])
+            for end, rows, piece in steps[at]:
+                reached[end, rows] += reached[at, rows] * pieces[piece]
         rest = np.zeros_like(reached)
-        rest[own, np.arange(len(own))] = number / reached[own, np.arange(len(own))]
-        for end, size, piece in reversed(found):
-            share = pieces[piece] * rest[end, :len(piece)]
-            rest[end - size, :len(piece)] += share
-            expected += np.bincount(piece, share * reached[end - size, :len(piece)], len(expected))
+        rest[sizes, each] = counts[group] / reached[sizes, each]
+        for at in reversed(range(sizes[0])):
+            shares = [pieces[piece] * rest[end, rows] for end, rows, piece in steps[at]]
+            for (_, rows, _), share in zip(steps[at], shares, strict=True):
+                rest[at, rows] += share
+            expected += np.bincount(
+                np.concatenate([piece for _, _, piece in steps[at]]),
+                np.concatenate([share * reached[at, rows] for (_, rows, _), share in zip(steps[at], shares, strict=True)]),
+                len(expected))
+            if at in scales:
+                rest[at:at + vocabulary.longest, :len(scales[at])] /= scales[at]
     return expected[:-1]
 
 
 def fit(docs: DataFrame, vocabulary_file: str, texts_per_language: int = 3000, passes: int = 2,
-        id_column: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
+        longest_word: int = 256, id_column: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
     """Learn piece probabilities from about ``texts_per_language`` labelled texts of each language.
 
-    Rows without a language are left out. Without labelled rows the model knows no language.
+    Rows without a language are left out, and so are the texts' words of more than ``longest_word``
+    bytes. Without labelled rows the model knows no language.
     """
     known = sampled(docs.select(id_column, text, language), texts_per_language, id_column, F.col(language))
     languages = sorted(r[0] for r in known.select(language).distinct().collect())
-    size = Vocabulary(vocabulary_file).size
+    size = vocabulary(vocabulary_file).size
     pieces = np.full((size + 1, len(languages)), 1 / size)
     for _ in range(passes if languages else 0):
         pieces[size] = 0
         model = pieces
 
         def count(batches: Iterator[pa.RecordBatch], model: np.ndarray = model) -> Iterator[pa.RecordBatch]:
-            vocabulary, total = Vocabulary(vocabulary_file), np.zeros((len(languages), size))
+            total = np.zeros((len(languages), size))
             for rows in text_blocks(batches, text):
                 for k, name in enumerate(languages):
                     own = rows.column(text).filter(pc.equal(rows.column(language), name))
-                    words, sizes, number, _ = distinct_words(own)
-                    total[k] += expected_pieces(vocabulary, model[:, k], words, sizes,
-                                                np.bincount(number, minlength=len(sizes)))
+                    words, number, _ = distinct_words(own)
+                    long = np.searchsorted(-words.sizes, -longest_word)
+                    learned = Words(words.flat, words.starts[long:], words.sizes[long:])
+                    total[k] += expected_pieces(vocabulary(vocabulary_file), model[:, k], learned,
+                                                np.bincount(number, minlength=len(words.sizes))[long:])
             at = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at[0]), pa.array(at[1]), pa.array(total[at])],
                                              names=["language", "piece", "n"])
@@ -168,13 +218,13 @@ def identify(docs: DataFrame, model: LanguageModel, vocabulary_file: str, text:
     probabilities go to the language that comes first by name.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, names = Vocabulary(vocabulary_file), np.array([*model.languages, UNKNOWN], object)
+        names = np.array([*model.languages, UNKNOWN], object)
         for rows in text_blocks(batches, text):
             column = pc.fill_null(rows.column(text), "")
             best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
             if model.languages:
-                words, sizes, number, owner = distinct_words(column)
-                by_word = forward(vocabulary, model.pieces, words, sizes)
+                words, number, owner = distinct_words(column)
+                by_word = forward(vocabulary(vocabulary_file), model.pieces, words)
                 total = np.stack([np.bincount(owner, by_word[number, k], len(column))
                                   for k in range(len(model.languages))], axis=1)
                 readable = pc.match_substring_regex(column, r"\p{L}").to_numpy(zero_copy_only=False)

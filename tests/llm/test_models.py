@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
+import math
 import os
-from itertools import combinations
+import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +19,46 @@ from tests.llm.rows import documents, tokenizer_file
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
-def test_forward_sums_all_segmentations():
+def test_no_piece_reaches_from_a_visible_character_into_white_space():
+    with open(tokenizer_file(VOCABULARY), "rb") as f:
+        pieces = [base64.b64decode(line.split()[0]) for line in f]
+    assert not [p for p in pieces if re.search(rb"[^ \t-\r][ \t-\r]", p)]
+
+
+def test_all_segmentations_are_summed_however_long_the_word():
+    with open(tokenizer_file(VOCABULARY), "rb") as f:
+        known = sorted({base64.b64decode(line.split()[0]) for line in f} | {bytes([b]) for b in range(256)})
+    numbers = {piece: i for i, piece in enumerate(known)}
     vocabulary = language.Vocabulary(tokenizer_file(VOCABULARY))
-    rng = np.random.default_rng(0)
-    pieces = np.append(rng.random((vocabulary.size, 2)) / 100, np.zeros((1, 2)), axis=0)
-    words, sizes, number, text = language.distinct_words(pa.array(["the then", None, "then the"]))
-    number_of = {}
-    for end, size, piece in vocabulary.matches(words, sizes):
-        for word in range(len(piece)):
-            number_of[word, end - size, end] = piece[word]
-    for word, size in enumerate(sizes):
-        total = np.zeros(2)
-        for count in range(size):
-            for cuts in combinations(range(1, size), count):
-                places = [0, *cuts, size]
-                found = [number_of.get((word, a, b), vocabulary.size) for a, b in zip(places, places[1:], strict=False)]
-                total += np.prod(pieces[found], axis=0)
-        assert np.allclose(language.forward(vocabulary, pieces, words, sizes)[word], np.log(total))
-    assert text.tolist() == [0, 0, 2, 2]
-    assert len(number) == 4
+    pieces = np.append(np.random.default_rng(0).random((len(known), 2)) / 100, np.zeros((1, 2)), axis=0)
+    long = "internationalisation" * 3 + "и так далее" + "素早い茶色の狐" * 40
+    column = pa.array(["the then", None, "then the", long, "Ab" * 900])
+    words, number, text = language.distinct_words(column)
+    assert text.tolist() == [0, 0, 2, 2, 3, 3, 3, 4]
+    totals = language.forward(vocabulary, pieces, words)
+    counts = np.arange(1, len(words.sizes) + 1)
+    expected = np.zeros(len(known))
+    for start, size, total, count in zip(words.starts, words.sizes, totals, counts, strict=True):
+        word = words.flat[start:start + size].tobytes()
+        # Exact fractions of whole numbers don't get too small, whatever the word's length.
+        ways = [[Fraction(1)] + [Fraction(0)] * size for _ in range(2)]
+        spans = [(a, b, numbers[word[a:b]]) for b in range(1, size + 1)
+                 for a in range(max(0, b - vocabulary.longest), b) if word[a:b] in numbers]
+        for k, reached in enumerate(ways):
+            for a, b, piece in spans:
+                reached[b] += reached[a] * Fraction(int(pieces[piece, k] * 2**40), 2**40)
+            whole = reached[size]
+            log = math.log(whole.numerator) - math.log(whole.denominator)
+            assert math.isclose(total[k], log, rel_tol=1e-6)
+        if size < 100:
+            rest = [Fraction(0)] * size + [Fraction(int(count)) / ways[0][size]]
+            for a, b, piece in reversed(spans):
+                share = Fraction(int(pieces[piece, 0] * 2**40), 2**40) * rest[b]
+                rest[a] += share
+                expected[piece] += float(share * ways[0][a])
+    short = np.searchsorted(-words.sizes, -99)
+    learned = language.Words(words.flat, words.starts[short:], words.sizes[short:])
+    assert np.allclose(language.expected_pieces(vocabulary, pieces[:, 0], learned, counts[short:]), expected, rtol=1e-5)
 
 
 def test_language_of_held_out_texts(spark):
