@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,35 @@ def test_ids_of_random_texts_equal_the_librarys(name, texts):
     assert split(*piece_encoder(tokenizer_file(name)).encode(*flat_texts(pa.array(texts)))) == expected
 
 
+@pytest.mark.parametrize("name", FILES)
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from("abcABC  \n\t'’s.!<|>é²ßÀΣ́ 日1٣"), max_size=60), min_size=1, max_size=5))
+def test_cuts_inside_tokens_are_mended(name, texts):
+    # With so short chunks most tokens are cut, and texts hold the same chunks again and again.
+    texts = [*texts, *("".join(texts[i:]) * 3 for i in range(len(texts)))]
+    expected, _ = by_library(name, texts)
+    with mock.patch.multiple(chunk_reuse, WINDOW_BYTES=2, MEAN_CHUNK_BYTES=3):
+        assert split(*chunk_reuse.encode_shared(piece_encoder(tokenizer_file(name)), *flat_texts(pa.array(texts)))) == expected
+
+
+def test_joins_grow_until_both_sides_agree():
+    encoder, (flat, starts) = piece_encoder(tokenizer_file(FILES[1])), flat_texts(pa.array(["one two three four " * 300]))
+    expected = encoder.encode(flat, starts)[0].tolist()
+    encode_chunks = chunk_reuse.encode_chunks
+
+    def with_errors(*args):
+        # Wrong ids for the pieces next to those that were cut, as if a cut had changed them too.
+        pieces = encode_chunks(*args)
+        near = np.isin(pieces.bounds[:-1], args[2])
+        near = np.flatnonzero(np.roll(near, -2) | np.roll(near, 1))
+        ids, first = pieces.ids.copy(), pieces.first.copy()
+        first[near] = len(ids) + np.arange(len(near))
+        return pieces._replace(ids=np.append(ids, np.zeros(len(near) + 8, ids.dtype)), first=first)
+
+    with mock.patch.object(chunk_reuse, "encode_chunks", with_errors):
+        assert chunk_reuse.encode_shared(encoder, flat, starts)[0].tolist() == expected
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 3000, [0, 2**32 - 1] * 900, list(range(5000)), [3] * 1500 + [10**9]])
 def test_packed_ids_unpack_to_themselves(ids):
     ids = np.array(ids, "<u4")
