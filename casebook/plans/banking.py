@@ -340,3 +340,41 @@ def bank_stint_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return _closed_stints(spark, root).groupBy("region_id").agg(q.alias("q")).select(
         "region_id", F.col("q")[0].cast("int").alias("p50_days"),
         F.col("q")[1].cast("int").alias("p80_days"), F.col("q")[2].cast("int").alias("p95_days"))
+
+
+def bank_node_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Each node's highest and last load of every month, from the balances of the customers on it.
+
+    A load changes only when a customer comes, goes or has another balance.
+    These changes are summed by node and day and added up in order, so nothing
+    is repeated for days without changes. A customer's balances meet their
+    stints; both are at most one row a day, however many transactions there are.
+    """
+    ledger = _ledger(spark, root)
+    first_day, last_day = (ledger.agg(bound("txn_date")).scalar() for bound in (F.min, F.max))
+    in_order = Window.partitionBy("customer_id").orderBy("txn_date")
+    held = daily_running_balance(ledger, "customer_id", "txn_date", "signed_amount").select(
+        "customer_id", F.col("txn_date").alias("since"), F.lead("txn_date").over(in_order).alias("until"),
+        F.greatest("running_balance", F.lit(0)).alias("data")).filter("data > 0")
+    # Of overlapping stints on one node, the later only counts from where the earlier ends.
+    nodes = _nodes(spark, root)
+    earlier = (Window.partitionBy("customer_id", "region_id", "node_id").orderBy("start_date", "end_date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    free_from = F.date_add(F.max("end_date").over(earlier), 1)
+    stints = (nodes.withColumn("start_date", F.greatest("start_date", free_from))
+              .filter("start_date <= end_date").withColumn("left", F.date_add("end_date", 1)))
+    loads = stints.join(held, "customer_id").select(
+        "region_id", "node_id", "data", F.greatest("since", "start_date").alias("comes"),
+        F.least("until", "left").alias("goes")).filter("comes < goes")
+    changes = loads.select("region_id", "node_id", F.inline(F.array(
+        F.struct(F.col("comes").alias("day"), F.col("data").alias("change")),
+        F.struct(F.col("goes").alias("day"), (-F.col("data")).alias("change"))))).filter(F.col("day") <= last_day)
+    months = F.explode(F.sequence(F.trunc(first_day, "month"), last_day, F.expr("INTERVAL 1 MONTH")))
+    month_starts = nodes.select("region_id", "node_id").distinct().select("region_id", "node_id", months.alias("day")).select(
+        "region_id", "node_id", F.greatest("day", first_day).alias("day"), F.lit(0).cast("long").alias("change"))
+    by_day = changes.union(month_starts).groupBy("region_id", "node_id", "day").agg(F.sum("change").alias("change"))
+    load = F.sum("change").over(Window.partitionBy("region_id", "node_id").orderBy("day"))
+    return (by_day.withColumn("load", load)
+            .groupBy("region_id", "node_id", F.trunc("day", "month").alias("month_start")).agg(
+                F.max("load").alias("peak_load"), F.min_by("day", F.struct(-F.col("load"), "day")).alias("peak_day"),
+                F.max_by("load", "day").alias("closing_load")))

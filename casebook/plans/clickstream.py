@@ -169,6 +169,40 @@ def click_campaign_users(spark: SparkSession, root: str) -> DataFrame:
         (F.col("purchases") / users).alias("purchases_per_user"), (100 * F.col("buyers") / users).alias("buyer_pct"))
 
 
+def click_ad_attribution(spark: SparkSession, root: str, within_days: int = 30) -> DataFrame:
+    """Purchases credited to the same user's latest ad click of the last ``within_days``, by the click's campaign.
+
+    Users are followed across visits and browsers. Time is cut into blocks as
+    long as a click counts, and a click is looked up from its own block and the
+    next, so even a user with very many events is spread over many tasks.
+    Clicks outside all campaigns have a row without a campaign.
+    """
+    owners = read_table(spark, root, "users").select("user_id", "cookie_id").distinct()
+    block = F.floor(F.unix_date(F.to_date("event_time")) / within_days)
+    seen_from = F.when(_type(AD_CLICK), F.array(block, block + 1)).otherwise(F.array(block))
+    events = (_events(spark, root).filter(F.col("event_type").isin(PURCHASE, AD_CLICK)).join(owners, "cookie_id")
+              .select("user_id", "visit_id", "event_type", "event_time", F.posexplode(seen_from).alias("repeat", "block")))
+    # Events of the same moment count as earlier, too.
+    so_far = Window.partitionBy("user_id", "block").orderBy("event_time")
+    latest = F.max(F.when(_type(AD_CLICK), F.col("event_time"))).over(so_far)
+    credited = events.withColumn("click_time", latest).filter(
+        (F.col("repeat") == 0) & (F.col("event_time") <= F.col("click_time") + F.make_dt_interval(F.lit(within_days))))
+    periods = _campaigns(spark, root).select("campaign_id", "campaign_name", "start_date", "end_date")
+    placed = attach_first_interval(credited, "click_time", periods, "start_date", "end_date",
+                                   [F.col("start_date").desc(), F.col("campaign_id")])
+    campaign = ["campaign_id", "campaign_name"]
+    by_visit = placed.groupBy(*campaign, "user_id", "visit_id").agg(
+        F.count_if(_type(AD_CLICK)).alias("clicks"), F.count_if(_type(PURCHASE)).alias("purchases"))
+    clicks_of_visit = F.sum("clicks").over(Window.partitionBy("visit_id"))
+    returned = F.when(clicks_of_visit == 0, F.col("purchases")).otherwise(0)
+    by_user = by_visit.withColumn("return_purchases", returned).groupBy(*campaign, "user_id").agg(
+        *(F.sum(c).alias(c) for c in ("clicks", "purchases", "return_purchases")))
+    return by_user.groupBy(*campaign).agg(
+        F.sum("clicks").alias("clicks"), F.count_if(F.col("clicks") > 0).alias("clickers"),
+        F.sum("purchases").alias("purchases"), F.count_if(F.col("purchases") > 0).alias("buyers"),
+        F.sum("return_purchases").alias("return_purchases"))
+
+
 # ---------------------------------------------------------------- funnels
 
 def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:

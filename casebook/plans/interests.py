@@ -28,11 +28,16 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "interest_metrics")
 
 
+def interest_number(column: str) -> Column:
+    """The interest id that a text spells, spaces around it ignored; null if it spells none."""
+    text = F.trim(F.col(column))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+
+
 def parse_panel(raw: DataFrame) -> DataFrame:
     """Distinct raw rows typed, with a reject reason (null when usable)."""
     month = month_year_start("month_year")
-    iid_txt = F.trim(F.col("interest_id"))
-    iid = F.when(iid_txt.rlike(r"^[0-9]+$"), iid_txt.try_cast("long"))
+    iid = interest_number("interest_id")
     reason = (F.when(F.col("month_year").isNull(), F.lit("missing month"))
               .when(month.isNull(), F.lit("unparsable month"))
               .when(F.col("interest_id").isNull(), F.lit("missing interest"))

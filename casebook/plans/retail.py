@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -278,6 +279,23 @@ def retail_top_triple(spark: SparkSession, root: str) -> DataFrame:
         F.col("item_3").alias("product_3"), "frequency")
 
 
+def retail_buying_rules(spark: SparkSession, root: str, least_pct: float = 1) -> DataFrame:
+    """Rules that baskets with some products also hold a further one, with confidence and lift.
+
+    Covers all sets of products that at least ``least_pct`` percent of the
+    baskets hold together. Frequent sets are mined from prefix trees, in which
+    equal baskets are one path before anything is shuffled.
+    """
+    baskets = known_lines(_lines(spark, root), _products(spark, root)).groupBy("txn_id").agg(
+        F.collect_set("product_id").alias("items"))
+    # A trace below the share, so that rounding doesn't leave out sets that have exactly this share.
+    model = FPGrowth(minSupport=least_pct / 100 * (1 - 1e-12), minConfidence=0.0).fit(baskets)
+    total = baskets.agg(F.count("*")).scalar()
+    return model.associationRules.select(
+        F.array_join(F.array_sort("antecedent"), ",").alias("if_bought"), F.col("consequent")[0].alias("then_bought"),
+        F.round(F.col("support") * total).cast("long").alias("baskets"), "confidence", "lift")
+
+
 # ---------------------------------------------------------------- monthly report
 
 def monthly_report_rows(lines: DataFrame, products: DataFrame) -> DataFrame:

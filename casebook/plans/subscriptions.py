@@ -424,3 +424,25 @@ def subs_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_no"),
         "cohort_customers", "paying_customers",
         (F.lit(100.0) * F.col("paying_customers") / F.col("cohort_customers")).alias("paying_pct"))
+
+
+# ---------------------------------------------------------------- how long plans are kept
+
+def subs_plan_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each paid plan's customers who are still on it after any number of days.
+
+    Stays that haven't ended count among those at risk for as long as they have
+    lasted (the Kaplan-Meier estimate). Stays are counted by plan and length
+    first, so what is added up in order has at most a row a day.
+    """
+    known = _changes(spark, root).filter(F.col("plan_id").isin(*[p[0] for p in PLANS]))
+    last_day = known.agg(F.max("start_date")).scalar()
+    moves = known.withColumn("previous", F.lag("plan_id").over(_ordered())).filter(
+        F.col("previous").isNull() | (F.col("previous") != F.col("plan_id")))
+    stays = moves.withColumn("left", F.lead("start_date").over(_ordered())).filter(F.col("plan_id").isin(*PAID_PLANS))
+    lengths = stays.groupBy("plan_id", F.date_diff(F.coalesce("left", last_day), "start_date").alias("days")).agg(
+        F.count("*").alias("stays"), F.count("left").alias("ended"))
+    at_risk = F.sum("stays").over(Window.partitionBy("plan_id").orderBy(F.desc("days")))
+    ends = lengths.withColumn("at_risk", at_risk).filter("ended > 0")
+    remaining = F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.partitionBy("plan_id").orderBy("days"))
+    return ends.select("plan_id", "days", "at_risk", "ended", (100 * remaining).alias("survival_pct"))

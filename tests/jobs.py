@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from casebook.plans import banking, clickstream, delivery, interests, retail, subscriptions, weekly
+from casebook.plans import banking, clickstream, delivery, integrity, interests, retail, subscriptions, weekly
 from casebook.streaming import jobs as streams
 
-MODULES = (retail, banking, subscriptions, weekly, clickstream, delivery, interests, streams)
+MODULES = (retail, banking, subscriptions, weekly, clickstream, delivery, integrity, interests, streams)
 
 
 def job(name: str):
