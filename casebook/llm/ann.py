@@ -2,8 +2,10 @@
 
 Vectors get one more component that makes them equally long, so that the
 largest inner product is the smallest distance; a random rotation then spreads
-the distance evenly over the dimensions. Vectors are grouped into lists around
-centres, and each list is kept by columns. A query scans the lists nearest to
+the distance evenly over the dimensions. Vectors much longer than most would
+leave nothing of the others but that component, so each range of lengths has
+an index of its own. Vectors are grouped into lists around centres, and each
+list is kept by columns. A query scans the lists nearest to
 it one block of columns at a time: from the distance so far, a hypothesis test
 tells whether a candidate can still be among the best, and candidates that
 fail are abandoned before their other dimensions are read.
@@ -32,8 +34,12 @@ CONFIDENCE = 2.1
 
 @dataclass
 class Index:
-    """What tasks need to know to place vectors and queries."""
+    """What tasks need to know to place queries and the vectors of one range of lengths.
 
+    Its lists are numbered from ``first``; no vector is longer than ``length``.
+    """
+
+    first: int
     length: float
     rotation: np.ndarray
     centres: np.ndarray
@@ -42,9 +48,14 @@ class Index:
     sample_lists: np.ndarray
 
     def turned(self, vectors: np.ndarray, is_query: bool = False) -> np.ndarray:
-        """Rotated vectors with the component that gives candidates equal length; queries have 0 there."""
+        """Rotated vectors with the component that gives candidates equal length.
+
+        Queries have 0 there and are themselves brought to this length, which leaves their nearest as they are.
+        """
         squares = np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
         last = np.zeros(len(vectors)) if is_query else np.sqrt(np.maximum(self.length**2 - squares, 0))
+        if is_query:
+            vectors = vectors * (self.length / np.sqrt(squares))[:, None]
         return (np.column_stack([vectors, last]) @ self.rotation).astype(np.float32)
 
 
@@ -53,17 +64,49 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T).clip(0)
 
 
-def fit(found: DataFrame, count: int, k: int, recall: float = 0.95, sample_rows: int = 20_000, seed: int = 0) -> Index:
-    """Choose rotation, centres and the number of probed lists from about ``sample_rows`` vectors.
+def in_ranges(found: DataFrame) -> DataFrame:
+    """``found`` with each vector's ``length`` and its ``range``: 0 up to twice the median length, then one per doubling."""
+    found = found.withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)))
+    median = found.agg(F.percentile_approx("length", 0.5)).first()[0]
+    doublings = F.ceil(F.log2(F.col("length") / F.lit(median))) - 1
+    return found.withColumn("range", F.greatest(doublings, F.lit(0)).cast("int"))
 
-    As many lists are probed as hold a share ``recall`` of the true nearest vectors of sampled queries.
-    """
+
+def fit(found: DataFrame, k: int, recall: float = 0.95, sample_rows: int = 20_000, seed: int = 0) -> dict[int, Index]:
+    """An index for each ``range`` that occurs, from about ``sample_rows`` vectors of each."""
     rng = np.random.default_rng(seed)
-    length = found.agg(F.sqrt(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)))).first()[0]
-    rows = np.array([r["v"] for r in sampled(found, sample_rows, "id").dropDuplicates(["id"]).collect()], np.float32)
+    ranges = found.groupBy("range").agg(F.count("*").alias("rows"), F.max("length").alias("length")).orderBy("range").collect()
+    if not ranges:
+        return {}
+    samples: dict[int, list] = {r["range"]: [] for r in ranges}
+    for row in sampled(found, sample_rows, "id", F.col("range")).dropDuplicates(["id"]).collect():
+        samples[row["range"]].append(row["v"])
+    # At least half of all vectors are in the first range, which therefore stands for the queries.
+    most = np.array(samples[0], np.float32)
+    asked = rng.choice(len(most), min(500, len(most)), replace=False)
+    indexes: dict[int, Index] = {}
+    first = 0
+    for r in ranges:
+        # A range can be so small that the sample has none of it; its vectors then share one list.
+        rows = np.array(samples[r["range"]], np.float32).reshape(-1, most.shape[1])
+        itself = asked if r["range"] == 0 else None
+        indexes[r["range"]] = fit_range(rows, most[asked], itself, r["rows"], first, r["length"], k, recall, rng)
+        first += len(indexes[r["range"]].centres)
+    return indexes
+
+
+def fit_range(rows: np.ndarray, queries: np.ndarray, itself: np.ndarray | None, count: int, first: int, length: float,
+              k: int, recall: float, rng: np.random.Generator) -> Index:
+    """Choose rotation, centres and the number of probed lists for ``count`` vectors, of which ``rows`` are a sample.
+
+    As many lists are probed as hold a share ``recall`` of the true nearest rows of the
+    queries. ``itself`` gives each query's own row, if the queries are among the rows.
+    """
     rotation = np.linalg.qr(rng.normal(size=(rows.shape[1] + 1,) * 2))[0]
-    index = Index(length, rotation, np.zeros(0), 0, np.zeros(0), np.zeros(0))
+    index = Index(first, length, rotation, np.zeros((1, len(rotation)), np.float32), 1, np.zeros(0), np.zeros(0, np.int64))
     sample = index.sample = index.turned(rows)
+    if not len(sample):
+        return index
     lists = int(np.clip(count // LIST_ROWS, 1, min(MAX_LISTS, len(sample))))
     centres = sample[rng.choice(len(sample), lists, replace=False)]
     for _ in range(10):
@@ -73,10 +116,10 @@ def fit(found: DataFrame, count: int, k: int, recall: float = 0.95, sample_rows:
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres).astype(np.float32)
     index.centres = centres
     nearest = index.sample_lists = distances(sample, centres).argmin(axis=1)
-    asked = rng.choice(len(sample), min(500, len(sample)), replace=False)
-    queries = index.turned(rows[asked], is_query=True)
+    queries = index.turned(queries, is_query=True)
     apart = distances(queries, sample)
-    apart[np.arange(len(asked)), asked] = np.inf
+    if itself is not None:
+        apart[np.arange(len(itself)), itself] = np.inf
     best = np.argsort(apart, axis=1)[:, :min(k, max(1, len(sample) - 1))]
     place = distances(queries, centres).argsort(axis=1).argsort(axis=1)
     needed = np.sort(np.take_along_axis(place, nearest[best], axis=1), axis=None)
@@ -140,36 +183,41 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.95,
     repeats counts once.
     """
     found = usable(vectors, id_column, vector).filter(F.exists("v", lambda x: x != 0))
-    count = found.count()
-    if not count:
+    found = in_ranges(found)
+    indexes = fit(found, k, recall)
+    if not indexes:
         return found.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"),
                             F.lit(0.0).alias("score"))
-    index = fit(found, count, k, recall)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.stack(batch.column("v").to_numpy(zero_copy_only=False)) if batch.num_rows else np.zeros((0, 1))
-            lists = distances(index.turned(rows), index.centres).argmin(axis=1) if len(rows) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists)], names=["id", "v", "list"])
+            ranges, lists = batch.column("range").to_numpy(), np.zeros(len(rows), np.int64)
+            for number in np.unique(ranges):
+                index, own = indexes[number], ranges == number
+                lists[own] = index.first + distances(index.turned(rows[own]), index.centres).argmin(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), pa.array(lists)], names=["id", "v", "list"])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
                 ids, rows = unpack(block["ids"], block["matrix"])
-                turned = index.turned(rows, is_query=True)
-                probed = np.argsort(distances(turned, index.centres), axis=1)[:, :index.probed]
-                bounds = sample_bounds(index, turned, probed, k)
-                for number in np.unique(probed):
-                    own = (probed == number).any(axis=1)
-                    yield pa.RecordBatch.from_pylist([{
-                        "list": int(number), "query_ids": ids[own].tobytes(), "queries": rows[own].tobytes(),
-                        "bounds": bounds[own].astype("<f4").tobytes()}])
+                for index in indexes.values():
+                    turned = index.turned(rows, is_query=True)
+                    probed = np.argsort(distances(turned, index.centres), axis=1)[:, :index.probed]
+                    bounds = sample_bounds(index, turned, probed, k)
+                    for number in np.unique(probed):
+                        own = (probed == number).any(axis=1)
+                        yield pa.RecordBatch.from_pylist([{
+                            "list": index.first + int(number), "query_ids": ids[own].tobytes(),
+                            "queries": rows[own].tobytes(), "bounds": bounds[own].astype("<f4").tobytes()}])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.to_pylist():
                 query_ids, query = unpack(tile["query_ids"], tile["queries"])
                 ids, shard = unpack(tile["ids"], tile["matrix"])
+                index = [x for x in indexes.values() if x.first <= tile["list"]][-1]
                 alive = scan(index.turned(query, is_query=True), index.turned(shard), np.frombuffer(tile["bounds"], "<f4"), k + 1)
                 rows, columns = np.nonzero(alive & (query_ids[:, None] != ids))
                 exact = np.zeros(len(rows))
@@ -186,7 +234,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.95,
     firsts = dict(zip(sizes, np.cumsum([0, *sizes.values()]).tolist(), strict=False))
     blocks_of, first_of = (F.create_map(*(F.lit(x) for item in d.items() for x in item)) for d in (sizes, firsts))
     blocks = in_blocks(assigned, blocks_of[F.col("list")], "list").withColumn("tile", first_of[F.col("list")] + F.col("block"))
-    asked = found.filter(is_query)
+    asked = found.filter(is_query).select("id", "v")
     queries = in_blocks(asked, max(1, -(-asked.count() // QUERY_ROWS))).mapInArrow(
         route, "list long, query_ids binary, queries binary, bounds binary")
     lists = queries.join(blocks, "list").mapInArrow(

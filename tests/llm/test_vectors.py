@@ -61,6 +61,21 @@ def test_approximate_search_finds_nearly_all(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_very_long_vectors_leave_the_others_findable(spark, monkeypatch):
+    monkeypatch.setattr(ann, "LIST_ROWS", 100)
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(4000, 16)).astype(np.float32)
+    values[40] *= 100_000
+    values[1:40] *= np.arange(1, 40, dtype=np.float32)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    # Only a few long vectors are among the nearest, so most must come from the many short ones.
+    found, true = lists(ann.nearest(rows, F.col("id") % 20 == 0, k=60).collect()), brute(values.astype(np.float64), 20, 60)
+    assert found.keys() == true.keys()
+    hits = [len({i for i, _ in own} & {i for i, _ in true[q]}) / 60 for q, own in found.items()]
+    assert np.mean(hits) >= 0.9
+    assert min(hits) >= 0.7
+
+
 @pytest.mark.parametrize("rows", [0, 1, 4])
 def test_few_vectors_give_all_others(spark, rows):
     few = table(spark, 3, rows=5)[0].filter(F.col("vec_id") < rows)
