@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from casebook.llm import jaccard
 from casebook.llm.components import components
 from casebook.llm.repeated_lines import without_repeated_lines
+from casebook.sources.storage import shared_dir
 from tests.llm.rows import documents
 
 
@@ -157,3 +159,19 @@ def test_repeated_runs_against_every_earlier_run(spark):
                 if sum(x.count(" ") + 1 for x in left[i:j]) >= 50:
                     assert not any(left[i:j] == other[k:k + j - i] for other in before[:row["doc_id"]] for k in range(len(other)))
         seen.update(own)
+
+
+def test_only_tables_that_the_result_reads_stay_on_disk(spark):
+    def tables():
+        folder = Path(shared_dir(spark).removeprefix("file:")) / "llm"
+        return set(folder.iterdir()) if folder.exists() else set()
+
+    # Made-up texts: pairs of near copies.
+    texts = [" ".join(f"w{i // 2}x{j}" for j in range(60)) + f" end{i}" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = tables()
+    groups, cut = jaccard.similar_documents(docs), without_repeated_lines(docs)
+    left = {path.name.rsplit("-", 1)[0] for path in tables() - before}
+    assert left == {"set-sizes", "copies", "links", "compared-lines"}
+    assert {r["component_id"] for r in groups.collect()} == set(range(0, 20, 2))
+    assert cut.count() == 20
