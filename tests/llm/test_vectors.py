@@ -50,6 +50,30 @@ def test_products_stay_exact_beyond_floats():
     assert exact_search.products(queries, shard).tolist() == [[2**60 + 1, 2**60], [2**63 - 1] * 2]
 
 
+@pytest.mark.parametrize("most", [1, 250, 2**20, 2**40])
+def test_best_products_equal_a_full_sort(most):
+    rng = np.random.default_rng(5)
+    # Made-up rows: many equal scores, and shards in which scores rise to the end.
+    shard = rng.integers(-most, most + 1, (5000, 4)).astype(np.float64)
+    shard = shard[np.argsort(shard[:, 0], kind="stable")]
+    ids, places = np.arange(5000) * 3, np.arange(0, 5000, 17)
+    rows, columns, scores = exact_search.best_products(ids[places], shard[places], ids, shard, 5)
+    true = exact_search.products(shard[places], shard)
+    for i, place in enumerate(places):
+        order = [j for j in np.lexsort([ids, -true[i]])[:6] if j != place][:5]
+        assert sorted(columns[rows == i]) == sorted(order)
+        assert sorted(scores[rows == i]) == sorted(true[i][order])
+
+
+def test_most_scores_are_never_sorted(monkeypatch):
+    rng = np.random.default_rng(6)
+    shard = np.floor(rng.normal(size=(40_000, 16)) * 256)
+    sorted_scores = []
+    monkeypatch.setattr(exact_search, "largest", lambda scores, k: sorted_scores.append(scores.size) or vectors.largest(scores, k))
+    exact_search.best_products(np.arange(100), shard[:100], np.arange(40_000), shard, 5)
+    assert sum(sorted_scores) < 0.1 * 100 * 40_000
+
+
 def test_approximate_search_finds_nearly_all(spark):
     rows, values = table(spark, 2, size=16)
     found, true = lists(ann.nearest(rows, F.col("id") % 20 == 0, k=10).collect()), brute(values, 20, 10)
